@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.json import decode_value, read_envelope, record_field
+from paymart.functions.json import decode_value, number_text, read_envelope, record_field
 from paymart.functions.typing import reject_reason, text_day, typed_field, utc_day
 from paymart.schemas import (
     CURRENCY_KIND,
     MESSAGE_KINDS,
     PAYLOAD_FIELDS,
     RATE_FIELDS,
+    TEXT_LIMITS,
     TRANSACTION_FIELDS,
     TRANSACTION_KIND,
 )
@@ -80,10 +81,14 @@ def envelope_view(parsed: DataFrame) -> DataFrame:
         is_json.alias("is_json"),
         env["object_type"].alias("object_type"),
         F.when(is_json, env["has_payload"]).alias("has_payload"),
-        *[env["payload"][name].alias(name) for name in PAYLOAD_FIELDS],
+        *[_as_written(name, env["payload"][name]).alias(name) for name in PAYLOAD_FIELDS],
     )
 
 
+def _as_written(name: str, text: F.Column) -> F.Column:
+    return text if name in TEXT_LIMITS or name in ("transaction_dt", "date_update") else number_text(text)
+
+
 def record_kinds(parsed: DataFrame) -> DataFrame:
     """The message kind of each record: exact top-level type, NULL when there is none."""
     return parsed.select(F.col("env.object_type").alias("object_type"))
