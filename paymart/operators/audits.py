@@ -79,3 +79,44 @@ def duplicate_operations(tx: DataFrame) -> DataFrame:
             "last_transaction_dt",
         )
     )
+
+
+# The reconciliation reports stated in SQL over the stored STAGING tables.
+MART_EXCLUSIONS_SQL = """
+SELECT date_update,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE NOT COALESCE(account_number_from > 0 AND account_number_to > 0, FALSE)) AS test_account,
+       COUNT(*) FILTER (WHERE NOT COALESCE(status = 'done', FALSE)) AS not_done,
+       COUNT(*) FILTER (WHERE COALESCE(account_number_from > 0 AND account_number_to > 0, FALSE)
+                          AND COALESCE(status = 'done', FALSE)) AS kept
+FROM staging_transactions
+GROUP BY date_update
+"""
+MISSING_USD_RATES_SQL = """
+SELECT t.date_update, t.currency_code, COUNT(*) AS transactions, SUM(t.amount) AS amount_sum
+FROM staging_transactions t
+WHERE t.status = 'done' AND t.account_number_from > 0 AND t.account_number_to > 0
+  AND (t.currency_code IS NULL OR t.currency_code <> 420)
+  AND NOT EXISTS (
+      SELECT 1 FROM staging_currencies c
+      WHERE c.currency_code = t.currency_code AND c.currency_code_with = 420
+        AND c.currency_with_div IS NOT NULL AND CAST(c.date_update AS DATE) = t.date_update)
+GROUP BY t.date_update, t.currency_code
+"""
+DUPLICATE_OPERATIONS_SQL = """
+SELECT operation_id,
+       SUM(copies) AS rows,
+       COUNT(*) AS distinct_rows,
+       MIN(transaction_dt) AS first_transaction_dt,
+       MAX(transaction_dt) AS last_transaction_dt
+FROM (
+    SELECT operation_id, account_number_from, account_number_to, currency_code, country, status,
+           transaction_type, amount, transaction_dt, date_update, COUNT(*) AS copies
+    FROM staging_transactions
+    WHERE operation_id IS NOT NULL
+    GROUP BY operation_id, account_number_from, account_number_to, currency_code, country, status,
+             transaction_type, amount, transaction_dt, date_update
+) AS distinct_rows
+GROUP BY operation_id
+HAVING SUM(copies) > 1
+"""

@@ -58,26 +58,26 @@ def transaction_rejects(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("reason").isNotNull()).select("shard", "line_no", "reason")
 
 
-def shard_report(
-    lines: DataFrame, typed: DataFrame, shards: Sequence[int] = EXPECTED_SHARDS
-) -> DataFrame:
+def arrived_shards(lines: DataFrame, shards: Sequence[int] = EXPECTED_SHARDS) -> set[int]:
+    """Expected shards that have at least one line; reads only the shard column.
+
+    The answer is at most the expected shard list, so it is collected.
+    """
+    found = lines.where(_expected(shards)).select("shard").distinct().collect()
+    return {row["shard"] for row in found}
+
+
+def shard_report(arrived: set[int], typed: DataFrame, shards: Sequence[int] = EXPECTED_SHARDS) -> DataFrame:
     """Per expected shard: whether its file arrived, rows loaded and the running total.
 
-    Both counts are partial aggregates per shard; only the handful of per-shard totals meet
-    in the final join and the running-total window.
+    Loaded rows are a partial aggregate per shard; only the per-shard totals meet the expected
+    shard list in the final join and the running-total window.
     """
-    spark = lines.sparkSession
-    expected = spark.createDataFrame([(s,) for s in shards], "shard INT")
-    present = lines.where(_expected(shards)).groupBy("shard").agg(F.count(F.lit(1)).alias("lines"))
+    spark = typed.sparkSession
+    expected = spark.createDataFrame([(s, s in arrived) for s in shards], "shard INT, present BOOLEAN")
     loaded = typed.where(F.col("reason").isNull()).groupBy("shard").agg(F.count(F.lit(1)).alias("loaded"))
-    report = (
-        expected.join(present, "shard", "left")
-        .join(loaded, "shard", "left")
-        .select(
-            "shard",
-            F.col("lines").isNotNull().alias("present"),
-            F.coalesce(F.col("loaded"), F.lit(0)).cast("bigint").alias("loaded"),
-        )
+    report = expected.join(loaded, "shard", "left").select(
+        "shard", "present", F.coalesce(F.col("loaded"), F.lit(0)).cast("bigint").alias("loaded")
     )
     running = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return report.withColumn("running_total", F.sum("loaded").over(running).cast("bigint"))

@@ -78,3 +78,14 @@ def duplicate_daily_rates(rates: DataFrame, target: int = TARGET_CURRENCY) -> Da
 
 def rate_columns(df: DataFrame) -> DataFrame:
     return df.select(*RATE_FIELDS)
+
+
+# Several target rates on one day, stated in SQL over the stored STAGING rates.
+DUPLICATE_DAILY_RATES_SQL = """
+SELECT CAST(date_update AS DATE) AS day, currency_code, COUNT(*) AS rates,
+       MIN(currency_with_div) AS min_rate, MAX(currency_with_div) AS max_rate
+FROM staging_currencies
+WHERE currency_code_with = 420 AND currency_code IS NOT NULL AND date_update IS NOT NULL
+GROUP BY CAST(date_update AS DATE), currency_code
+HAVING COUNT(*) > 1
+"""

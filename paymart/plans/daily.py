@@ -18,8 +18,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paymart.operators import csv_lines, raw_records, rates
 from paymart.operators.metrics import global_metrics_for_days, in_days, mart_rows, timestamp_days
@@ -58,19 +59,22 @@ def run_label(days: Sequence[dt.date]) -> str:
     return first.isoformat() if first == last else f"{first.isoformat()}_{last.isoformat()}"
 
 
-def materialize(df: DataFrame, path: str, *, partition_by: Sequence[str] = (), observation=None, metrics=()) -> DataFrame:
-    """Write ``df`` once as Parquet at ``path`` and return it read back from there."""
-    out = df.observe(observation, *metrics) if observation is not None else df
-    out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
+def materialize(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return it read back from there.
+
+    The read-back has the same schema, partition columns last.
+    """
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    data = [f for f in df.schema.fields if f.name not in partition_by]
+    parts = [f for f in df.schema.fields if f.name in partition_by]
+    return df.sparkSession.read.schema(StructType(data + parts)).parquet(path)
 
 
 def write_quarantine(wh: Warehouse, name: str, rejects: DataFrame, run: str) -> int:
     """Replace the rejects of one run in a quarantine table; a rerun replaces them again."""
-    observation = Observation(f"quarantine_{name}")
-    observed = rejects.observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.coalesce(1).write.mode("overwrite").parquet(f"{wh.quarantine_path(name)}/run={run}")
-    return int(observation.get["rows"])
+    path = f"{wh.quarantine_path(name)}/run={run}"
+    rejects.coalesce(1).write.mode("overwrite").parquet(path)
+    return wh.spark.read.schema(rejects.schema).parquet(path).count()
 
 
 def read_quarantine(wh: Warehouse, name: str, run: str) -> DataFrame:
@@ -119,7 +123,8 @@ def merge_rate_file(wh: Warehouse, rate_lines: DataFrame, scratch: str) -> RateM
     winners = rates.first_per_key(csv_lines.valid_rate_lines(typed))
     added = materialize(rates.unseen_rates(winners, wh.currencies()), f"{scratch}/rates_added")
     report = LoadReport("csv_rates_merge")
-    report.counts["added"] = wh.add(CURRENCIES, added.select(*CURRENCY_COLUMNS))
+    wh.add(CURRENCIES, added.select(*CURRENCY_COLUMNS))
+    report.counts["added"] = added.count()
     rejects = csv_lines.rate_rejects(typed)
     report.rejects = write_quarantine(wh, "rate_file_rejects", rejects, "latest")
     return RateMerge(added, read_quarantine(wh, "rate_file_rejects", "latest"), report.log())
@@ -143,12 +148,9 @@ def load_csv_days(
 ) -> CsvLoad:
     """Replace the given days of STAGING payments with the typed lines of the shard files."""
     days = sorted({as_date(d) for d in days})
-    observation = Observation("csv_shards_present")
-    present = [F.count(F.when(F.col("shard") == F.lit(s), 1)).alias(str(s)) for s in shards]
-    observed_lines = lines.observe(observation, *present)
-    typed = materialize(csv_lines.typed_transaction_lines(observed_lines, days, shards), f"{scratch}/csv_lines")
-    lines_per_shard = observation.get
-    missing = [s for s in shards if int(lines_per_shard[str(s)]) == 0]
+    typed = materialize(csv_lines.typed_transaction_lines(lines, days, shards), f"{scratch}/csv_lines")
+    arrived = csv_lines.arrived_shards(lines, shards)
+    missing = [s for s in shards if s not in arrived]
     if missing:
         log.warning("transaction shards missing: %s", missing)
     report = LoadReport("csv_transactions")
@@ -156,9 +158,7 @@ def load_csv_days(
     label = run_label(days)
     report.rejects = write_quarantine(wh, "csv_transaction_rejects", csv_lines.transaction_rejects(typed), label)
     report.counts["missing_shards"] = len(missing)
-    spark = lines.sparkSession
-    presence = spark.createDataFrame([(s, int(lines_per_shard[str(s)])) for s in shards], "shard INT, lines BIGINT")
-    shard_rows = csv_lines.shard_report(presence.where(F.col("lines") > 0).select("shard"), typed, shards)
+    shard_rows = csv_lines.shard_report(arrived, typed, shards)
     return CsvLoad(read_quarantine(wh, "csv_transaction_rejects", label), shard_rows, report.log())
 
 
@@ -177,6 +177,8 @@ def refresh_mart_days(
         day_tx = tx.where(in_days(F.col("date_update"), days[0], days[-1]) & F.col("date_update").isin(*wanted))
         day_rates = currencies.where(timestamp_days(F.col("date_update"), days[0], days[-1]))
         rows = mart_rows(day_tx, day_rates, approx_senders=approx_senders)
+    if len(days) > 1:
+        rows = materialize(rows, wh.scratch_path("global_metrics"))
     written = wh.replace_days(GLOBAL_METRICS, rows, days)
     for day, n in written.rows_per_day.items():
         log.info("global_metrics %s: %d rows", day.isoformat(), n)

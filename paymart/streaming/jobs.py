@@ -108,11 +108,11 @@ def start_direct_load(
             good_tx = tx.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
             good_rates = rates.where(F.col("reason").isNull()).select(*CURRENCY_COLUMNS)
             rejects = envelope.rejects_of(tx, rates)
-            counts = {}
-            if not good_tx.isEmpty():
-                counts["transactions"] = wh.append(TRANSACTIONS, good_tx, load_id)
-            if not good_rates.isEmpty():
-                counts["currencies"] = wh.append(CURRENCIES, good_rates, load_id)
+            counts = {"transactions": good_tx.count(), "currencies": good_rates.count()}
+            if counts["transactions"]:
+                wh.append(TRANSACTIONS, good_tx, load_id)
+            if counts["currencies"]:
+                wh.append(CURRENCIES, good_rates, load_id)
             if not rejects.isEmpty():
                 rejects.withColumn("load_id", F.lit(load_id)).coalesce(1).write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic"

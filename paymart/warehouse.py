@@ -18,10 +18,11 @@ and a day whose new input is empty ends up empty.  One writer per table at a tim
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.schemas import (
@@ -137,6 +138,10 @@ class Warehouse:
     def quarantine_path(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
 
+    def scratch_path(self, name: str) -> str:
+        """A new folder for intermediate results of one run."""
+        return f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
+
     # ---- creation -------------------------------------------------------------------------
 
     def create_tables(self) -> Warehouse:
@@ -187,26 +192,37 @@ class Warehouse:
 
         Rows of other days in ``df`` are not written; other days of the table are untouched.
         One day is a static overwrite of its partition.  Several days are written by one
-        dynamic-overwrite job, then requested days without new rows, and rows other loads
-        left in requested days, are cleared.
+        dynamic-overwrite job; then requested days without new rows, and rows that other loads
+        left in requested days, are cleared.  For several days ``df`` is evaluated twice (once
+        to count rows per day), so callers pass a materialized or small frame.
         """
         days = sorted({as_date(d) for d in days})
         stored = _with_layout_columns(df, layout, load_id)
         day_col = F.col(layout.day_column)
         stored = stored.where(day_col.isin(*[F.lit(d) for d in days]))
-        observation = Observation(f"replace_{layout.name.replace('/', '_')}")
-        counts = [F.count(F.when(day_col == F.lit(d), 1)).alias(d.isoformat()) for d in days]
-        observed = stored.observe(observation, *counts)
         if len(days) == 1:
-            self._overwrite_day(layout, observed, days[0])
-        else:
-            writer = write_clustered(observed, layout)
+            self._overwrite_day(layout, stored, days[0])
+            return WriteReport(layout.name, self.rows_per_day(layout, days))
+        found = {row[0]: int(row[1]) for row in stored.groupBy(layout.day_column).count().collect()}
+        rows = {d: found.get(d, 0) for d in days}
+        if any(rows.values()):
+            writer = write_clustered(stored, layout)
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(layout))
-        rows = {d: int(observation.get[d.isoformat()]) for d in days}
-        if len(days) > 1:
-            self._clear_leftovers(layout, rows, load_id)
+        self._clear_leftovers(layout, rows, load_id)
         return WriteReport(layout.name, rows)
 
+    def rows_per_day(self, layout: TableLayout, days: Sequence[dt.date]) -> dict[dt.date, int]:
+        """Rows stored in each of the given days; reads only those partitions' row counts."""
+        stored = self.spark.read.schema(_stored_ddl(layout)).parquet(self.path(layout))
+        counts = (
+            stored.where(F.col(layout.day_column).isin(*[F.lit(d) for d in days]))
+            .groupBy(layout.day_column)
+            .count()
+            .collect()
+        )
+        found = {row[0]: int(row[1]) for row in counts}
+        return {d: found.get(d, 0) for d in days}
+
     def _overwrite_day(self, layout: TableLayout, df: DataFrame, day: dt.date) -> None:
         part = f"{self.path(layout)}/{layout.day_column}={day.isoformat()}"
         body = df.drop(layout.day_column)
@@ -242,19 +258,14 @@ class Warehouse:
             part = f"{self.path(layout)}/{layout.day_column}={day_value.isoformat()}/load_id={other_load}"
             empty.drop(layout.day_column, "load_id").write.mode("overwrite").parquet(part)
 
-    def add(self, layout: TableLayout, df: DataFrame, load_id: str = BATCH_LOAD) -> int:
+    def add(self, layout: TableLayout, df: DataFrame, load_id: str = BATCH_LOAD) -> None:
         """Add rows to a table next to the rows it holds; nothing stored is rewritten."""
-        observation = Observation(f"add_{layout.name.replace('/', '_')}")
-        stored = _with_layout_columns(df, layout, load_id).observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_clustered(stored, layout).mode("append").parquet(self.path(layout))
-        return int(observation.get["rows"])
+        write_clustered(_with_layout_columns(df, layout, load_id), layout).mode("append").parquet(self.path(layout))
 
-    def append(self, layout: TableLayout, df: DataFrame, load_id: str) -> int:
+    def append(self, layout: TableLayout, df: DataFrame, load_id: str) -> None:
         """Write ``df`` as load ``load_id``; writing the same load again replaces it, adding nothing."""
-        observation = Observation(f"append_{layout.name.replace('/', '_')}")
-        stored = _with_layout_columns(df, layout, load_id).observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_clustered(stored, layout).option("partitionOverwriteMode", "dynamic").parquet(self.path(layout))
-        return int(observation.get["rows"])
+        writer = write_clustered(_with_layout_columns(df, layout, load_id), layout)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(layout))
 
 
 def write_clustered(df: DataFrame, layout: TableLayout):
@@ -268,3 +279,11 @@ def write_clustered(df: DataFrame, layout: TableLayout):
     return spread.sortWithinPartitions(*layout.partitions, *layout.sort_keys).write.mode(
         "overwrite"
     ).partitionBy(*layout.partitions)
+
+
+# Rewriting a table in its layout changes no row: the rewritten payments equal the stored ones.
+CLUSTERED_TRANSACTIONS_SQL = """
+SELECT operation_id, account_number_from, account_number_to, currency_code, country, status,
+       transaction_type, amount, transaction_dt, date_update
+FROM staging_transactions
+"""
