@@ -9,7 +9,7 @@ instead of silently nulling them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.schemas import PAYLOAD_FIELDS
@@ -58,6 +58,16 @@ def read_envelope(text: Column, *, strict: bool) -> Column:
     )
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """``df`` with one more column holding ``parsed``, evaluated exactly once per row.
+
+    The column is produced by a generator over a one-element array, so the optimizer cannot
+    copy the expression into filters placed after it (which would parse each text again in
+    every filter and projection that reads a field).
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def record_field(envelope: Column, name: str) -> Column:
     """A field of the message's record: the payload when a payload key exists, else the message."""
     return F.when(envelope["has_payload"], envelope["payload"][name]).otherwise(envelope["top"][name])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.json import decode_value, number_text, read_envelope, record_field
+from paymart.functions.json import decode_value, number_text, read_envelope, record_field, with_parsed
 from paymart.functions.typing import reject_reason, text_day, typed_field, utc_day
 from paymart.schemas import (
     CURRENCY_KIND,
@@ -27,10 +27,8 @@ POSITION = ("topic", "partition", "offset")
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Records with their decoded text and the lenient envelope reading (column ``env``)."""
-    text = decode_value(F.col("value"))
-    return records.select(
-        *POSITION, "timestamp", text.alias("text"), read_envelope(text, strict=False).alias("env")
-    )
+    decoded = records.select(*POSITION, "timestamp", decode_value(F.col("value")).alias("text"))
+    return with_parsed(decoded, read_envelope(F.col("text"), strict=False), "env")
 
 
 def _lands() -> F.Column:

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.json import read_envelope, record_field, record_is_readable
+from paymart.functions.json import read_envelope, record_field, record_is_readable, with_parsed
 from paymart.functions.typing import day_text, reject_reason, text_day, typed_field
 from paymart.schemas import CURRENCY_KIND, MESSAGE_KINDS, PAYLOAD_FIELDS, RATE_FIELDS, TRANSACTION_FIELDS, TRANSACTION_KIND
 
@@ -29,8 +29,7 @@ def read_raw(raw: DataFrame) -> DataFrame:
     Columns: ``id``, stored ``object_type``, ``kind`` (JSON type when the text is valid),
     ``invalid_json``, ``bad_payload``, ``readable`` and ``rec`` (the twelve record fields).
     """
-    env = read_envelope(F.col("raw_json"), strict=True)
-    parsed = raw.select("id", "object_type", env.alias("env"))
+    parsed = with_parsed(raw.select("id", "object_type", "raw_json"), read_envelope(F.col("raw_json"), strict=True), "env")
     e = F.col("env")
     return parsed.select(
         "id",

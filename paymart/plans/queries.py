@@ -33,7 +33,7 @@ def _given(spark: SparkSession, folder: str, name: str) -> DataFrame:
     readers = {
         "staging_transactions": tables.staging_transactions,
         "staging_currencies": tables.staging_currencies,
-        "raw_landing": tables.raw_landing,
+        "raw_landing": lambda spark, path: tables.spread(tables.raw_landing(spark, path)),
         "topic_messages": tables.topic_messages,
         "transaction_batches_csv": tables.transaction_lines,
         "currency_history_csv": tables.rate_lines,
@@ -42,7 +42,9 @@ def _given(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_stream(spark, folder, "topic_messages.parquet")
+    return stored_stream(
+        spark, folder, "topic_messages.parquet", min_partitions=spark.sparkContext.defaultParallelism
+    )
 
 
 class _Run:
@@ -53,7 +55,8 @@ class _Run:
         self.wh = Warehouse(spark, f"{self.work}/warehouse")
 
     def seeded(self, spark: SparkSession, folder: str, *, tx: bool = True, rates_: bool = True) -> _Run:
-        self.wh.create_tables()
+        empty = [layout for layout, given in ((TRANSACTIONS, tx), (CURRENCIES, rates_)) if not given]
+        self.wh.create_tables([*empty, GLOBAL_METRICS])
         if tx:
             self.wh.import_table(TRANSACTIONS, _given(spark, folder, "staging_transactions"))
         if rates_:

@@ -25,6 +25,19 @@ RATE_LINES_DDL = (
 )
 
 
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a batch frame over at least ``parallelism`` tasks (default: the cluster's cores).
+
+    Used before CPU-heavy per-row work such as JSON parsing.  A large scan already has more
+    splits than cores and is returned unchanged, so no shuffle is added at scale; a small
+    table stored as one file would otherwise be parsed by a single task.
+    """
+    want = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"

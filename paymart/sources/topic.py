@@ -50,22 +50,35 @@ def kafka_options(
     return options
 
 
-def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
-    """The topic read live from Kafka (needs the Kafka connector on the classpath)."""
-    return spark.readStream.format("kafka").options(**options).load()
+def kafka_stream(spark: SparkSession, options: dict[str, str], min_partitions: int | None = None) -> DataFrame:
+    """The topic read live from Kafka (needs the Kafka connector on the classpath).
+
+    ``min_partitions`` splits large offset ranges of hot topic partitions over more tasks.
+    """
+    reader = spark.readStream.format("kafka").options(**options)
+    if min_partitions is not None:
+        reader = reader.option("minPartitions", str(min_partitions))
+    return reader.load()
 
 
 def stored_stream(
-    spark: SparkSession, folder: str, file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    file_pattern: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stored topic records as a stream: the Parquet files of ``folder`` matching the pattern.
 
-    New files dropped into the folder are picked up by later micro-batches.
+    New files dropped into the folder are picked up by later micro-batches.  With
+    ``min_partitions`` every micro-batch is spread round-robin over that many tasks before
+    parsing, as Kafka's ``minPartitions`` does for a live topic.
     """
     reader = spark.readStream.schema(TOPIC_DDL).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def split_table_path(path: str) -> tuple[str, str]:

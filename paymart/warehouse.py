@@ -144,9 +144,9 @@ class Warehouse:
 
     # ---- creation -------------------------------------------------------------------------
 
-    def create_tables(self) -> Warehouse:
+    def create_tables(self, layouts: Sequence[TableLayout] | None = None) -> Warehouse:
         """Create the typed tables and the stream quarantine empty, dropping any rows they held."""
-        for layout in (TRANSACTIONS, CURRENCIES, GLOBAL_METRICS):
+        for layout in layouts if layouts is not None else (TRANSACTIONS, CURRENCIES, GLOBAL_METRICS):
             empty = self.spark.createDataFrame([], _stored_ddl(layout))
             empty.write.mode("overwrite").partitionBy(*layout.partitions).parquet(self.path(layout))
         rejects = self.spark.createDataFrame([], STREAM_REJECTS_DDL)
