@@ -262,6 +262,13 @@ def _stream_table(spark: SparkSession, folder: str, job: str, start) -> DataFram
     return spark.read.parquet(path)
 
 
+def _stream_totals(spark: SparkSession, folder: str, job: str, start) -> DataFrame:
+    work = run_folder(spark, job)
+    path = f"{work}/out"
+    jobs.run_to_end(start(_topic(spark, folder), path, f"{work}/checkpoint", jobs.RUN_TO_END))
+    return jobs.read_latest_totals(spark, path)
+
+
 def parse_topic_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_table(spark, folder, "parse_topic_envelopes", jobs.start_envelope_view)
 
@@ -271,11 +278,11 @@ def dropped_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_table(spark, folder, "message_kind_counts", jobs.start_kind_counts)
+    return _stream_totals(spark, folder, "message_kind_counts", jobs.start_kind_counts)
 
 
 def late_message_days(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_table(spark, folder, "late_message_days", jobs.start_late_days)
+    return _stream_totals(spark, folder, "late_message_days", jobs.start_late_days)
 
 
 # ---- end to end -------------------------------------------------------------------------------

@@ -142,10 +142,14 @@ def start_envelope_view(records: DataFrame, path: str, checkpoint: str, trigger:
 
 
 def _snapshot_sink(totals: DataFrame, path: str, checkpoint: str, trigger: Trigger, name: str) -> StreamingQuery:
-    """Keep ``path`` equal to the current totals: each batch rewrites the complete result."""
+    """Write the complete totals of every micro-batch as snapshot ``epoch=<id>`` under ``path``.
+
+    A replayed epoch rewrites only its own snapshot; :func:`read_latest_totals` reads the newest.
+    The totals hold one row per group, so each snapshot is small.
+    """
 
     def write_totals(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -172,6 +176,13 @@ def start_late_days(records: DataFrame, path: str, checkpoint: str, trigger: Tri
     return _snapshot_sink(totals, path, checkpoint, trigger, "late_message_days")
 
 
+def read_latest_totals(spark, path: str) -> DataFrame:
+    """The newest snapshot written by a running-total stream."""
+    snapshots = spark.read.parquet(path)
+    latest = snapshots.agg(F.max("epoch").alias("epoch"))
+    return snapshots.join(latest, "epoch").drop("epoch")
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with :data:`RUN_TO_END` and raise if it failed."""
     query.awaitTermination()

@@ -72,7 +72,7 @@ def test_kind_counts_do_not_depend_on_batching_or_restarts(spark, work):
     out, ck = f"{work}/counts", f"{work}/ck"
     jobs.run_to_end(jobs.start_kind_counts(stored_stream(spark, topic, max_files_per_trigger=1), out, ck, jobs.RUN_TO_END))
     jobs.run_to_end(jobs.start_kind_counts(stored_stream(spark, topic, max_files_per_trigger=1), out, ck, jobs.RUN_TO_END))
-    counts = {r["object_type"]: r["records"] for r in spark.read.parquet(out).collect()}
+    counts = {r["object_type"]: r["records"] for r in jobs.read_latest_totals(spark, out).collect()}
     assert counts == {"TRANSACTION": 2, "transaction": 1, None: 2}
 
 
@@ -86,7 +86,7 @@ def test_late_days_are_counted_by_utc_arrival_day(spark, work):
     ])
     out = f"{work}/late"
     jobs.run_to_end(jobs.start_late_days(stored_stream(spark, topic), out, f"{work}/ck", jobs.RUN_TO_END))
-    got = {r["business_day"]: (r["late_records"], r["last_arrival"]) for r in spark.read.parquet(out).collect()}
+    got = {r["business_day"]: (r["late_records"], r["last_arrival"]) for r in jobs.read_latest_totals(spark, out).collect()}
     assert got == {
         dt.date(2022, 10, 20): (1, dt.datetime(2022, 10, 22, 1, 0)),
         dt.date(2022, 10, 19): (1, dt.datetime(2022, 10, 20, 0, 1)),
