@@ -7,14 +7,18 @@ the same line tables that the loaders take: shard and line number, then the text
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from paymart.operators.csv_lines import EXPECTED_SHARDS
 from paymart.schemas import RATE_FIELDS, TRANSACTION_FIELDS
 
+log = logging.getLogger(__name__)
+
 SHARD_FILE = "transactions_batch_{shard}.csv"
 RATE_FILE = "currencies_history.csv"
 
@@ -65,6 +69,28 @@ def _line_numbers(df: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", line_no.cast("bigint"))
 
 
+def existing_shard_paths(
+    spark: SparkSession, folder: str, shards: Sequence[int] = EXPECTED_SHARDS
+) -> tuple[list[str], list[int]]:
+    """Paths of the expected shard files that exist in ``folder``, and the missing shard numbers.
+
+    Existence is checked by resolving each path with the reader, which lists the file but reads
+    nothing; a missing shard is reported, not fatal.
+    """
+    found, missing = [], []
+    for shard in shards:
+        path = f"{folder.rstrip('/')}/{SHARD_FILE.format(shard=shard)}"
+        try:
+            spark.read.text(path).schema
+        except AnalysisException:
+            missing.append(shard)
+        else:
+            found.append(path)
+    if missing:
+        log.warning("transaction shard files missing: %s", missing)
+    return found, missing
+
+
 def rate_history_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the rate history file."""
     raw = _line_numbers(_csv(spark, [path]))

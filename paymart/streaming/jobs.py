@@ -74,6 +74,16 @@ def start_landing(records: DataFrame, raw_path: str, checkpoint: str, trigger: T
     return _file_sink(observed, raw_path, checkpoint, trigger, "stream_to_raw", partition_by=("object_type",))
 
 
+def landed_per_batch(query: StreamingQuery) -> list[dict]:
+    """Rows landed per kind in each recent micro-batch, from the query's observed metrics."""
+    out = []
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get("landed_per_kind")
+        if metrics is not None:
+            out.append({"batch": progress.batchId, "transactions": metrics["transactions"], "currencies": metrics["currencies"]})
+    return out
+
+
 def read_landed(spark, raw_path: str) -> DataFrame:
     """The RAW table written by the landing stream, committed files only."""
     return spark.read.schema("id STRING, raw_json STRING, loaded_at TIMESTAMP, object_type STRING").parquet(

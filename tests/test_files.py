@@ -2,7 +2,7 @@
 
 import os
 
-from paymart.sources.files import rate_history_lines, transaction_shard_lines
+from paymart.sources.files import existing_shard_paths, rate_history_lines, transaction_shard_lines
 
 HEADER = "operation_id,account_number_from,account_number_to,currency_code,country,status,transaction_type,amount,transaction_dt"
 
@@ -43,3 +43,12 @@ def test_line_numbers_follow_the_file_across_splits(spark, work):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == sorted((i + 2, f"{i}.5") for i in range(2000))
+
+
+def test_missing_shards_are_found_and_reported(spark, work):
+    for shard in (1, 2, 4):
+        write(work, f"transactions_batch_{shard}.csv", [HEADER, f"a{shard},1,2,410,c,done,t,1,2022-10-20 01:00:00"])
+    found, missing = existing_shard_paths(spark, work, shards=(1, 2, 3, 4))
+    assert [os.path.basename(p) for p in found] == [f"transactions_batch_{s}.csv" for s in (1, 2, 4)]
+    assert missing == [3]
+    assert sorted(r["shard"] for r in transaction_shard_lines(spark, found).collect()) == [1, 2, 4]

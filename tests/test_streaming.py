@@ -40,7 +40,8 @@ def test_landing_restart_adds_and_loses_nothing(spark, work):
     jobs.run_to_end(jobs.start_landing(stored_stream(spark, topic), raw, ck, jobs.RUN_TO_END))
     assert sorted(r["id"] for r in jobs.read_landed(spark, raw).collect()) == ["t:0:0"]
     drop(spark, topic, "b", [rec(3, message("z", kind="CURRENCY"))])
-    jobs.run_to_end(jobs.start_landing(stored_stream(spark, topic), raw, ck, jobs.RUN_TO_END))
+    query = jobs.run_to_end(jobs.start_landing(stored_stream(spark, topic), raw, ck, jobs.RUN_TO_END))
+    assert [(b["transactions"], b["currencies"]) for b in jobs.landed_per_batch(query)] == [(0, 1)]
     landed = {r["id"]: r["object_type"] for r in jobs.read_landed(spark, raw).collect()}
     assert landed == {"t:0:0": "TRANSACTION", "t:0:3": "CURRENCY"}
     assert {d for d in os.listdir(raw) if d.startswith("object_type=")} == {"object_type=TRANSACTION", "object_type=CURRENCY"}
