@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.json import decode_value, number_text, read_envelope, record_field, with_parsed
 from paymart.functions.typing import reject_reason, text_day, typed_field, utc_day
+from paymart.operators.raw_records import load_route
 from paymart.schemas import (
     CURRENCY_KIND,
     MESSAGE_KINDS,
@@ -39,13 +40,17 @@ def land_in_raw(parsed: DataFrame) -> DataFrame:
     """RAW rows of the records that land: JSON objects of one of the two kinds, text verbatim.
 
     The id joins topic, partition and offset, so it is unique and stable when a batch replays.
+    ``route`` (layout only) says which daily RAW loads can use the row; see
+    :func:`paymart.operators.raw_records.load_route`.
     """
-    return parsed.where(_lands()).select(
+    landed = parsed.where(_lands()).select(
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("id"),
         F.col("text").alias("raw_json"),
         F.col("env.object_type").alias("object_type"),
         F.current_timestamp().alias("loaded_at"),
     )
+    strict = with_parsed(landed, read_envelope(F.col("raw_json"), strict=True), "strict")
+    return strict.select("id", "raw_json", "object_type", "loaded_at", load_route(F.col("strict")).alias("route"))
 
 
 def dropped_records(parsed: DataFrame) -> DataFrame:

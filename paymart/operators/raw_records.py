@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.json import read_envelope, record_field, record_is_readable, with_parsed
-from paymart.functions.typing import day_text, reject_reason, text_day, typed_field
+from paymart.functions.typing import DAY_PATTERN, day_text, reject_reason, text_day, typed_field
 from paymart.schemas import CURRENCY_KIND, MESSAGE_KINDS, PAYLOAD_FIELDS, RATE_FIELDS, TRANSACTION_FIELDS, TRANSACTION_KIND
 
 _DAY_FIELD = {TRANSACTION_KIND: "transaction_dt", CURRENCY_KIND: "date_update"}
@@ -44,6 +44,38 @@ def read_raw(raw: DataFrame) -> DataFrame:
     )
 
 
+ALWAYS_ROUTE = "__always__"
+NEVER_ROUTE = "__never__"
+
+
+def load_route(envelope: Column) -> Column:
+    """Which daily RAW loads can touch a landed message, from its strict envelope reading.
+
+    ``__always__`` for texts every load rejects (invalid JSON, bad payloads); the business day
+    text when the record could be selected on that day; ``__never__`` when no day's load can
+    select it (other type, missing or malformed day).  Storing RAW split by this route lets a
+    load of some days read only those days' splits and the ``__always__`` split, with exactly
+    the result of reading all of RAW.
+    """
+    e = envelope
+    kind = e["object_type"]
+    day_source = F.when(kind == F.lit(TRANSACTION_KIND), record_field(e, "transaction_dt")).when(
+        kind == F.lit(CURRENCY_KIND), record_field(e, "date_update")
+    )
+    head = day_text(day_source)
+    return (
+        F.when(~e["is_json"], F.lit(ALWAYS_ROUTE))
+        .when(kind.isin(*MESSAGE_KINDS) & e["has_payload"] & ~e["payload_is_object"], F.lit(ALWAYS_ROUTE))
+        .when(kind.isin(*MESSAGE_KINDS) & head.rlike(DAY_PATTERN), head)
+        .otherwise(F.lit(NEVER_ROUTE))
+    )
+
+
+def routes_for_days(days: Iterable[dt.date]) -> list[str]:
+    """The RAW splits a load of the given days has to read."""
+    return [ALWAYS_ROUTE, *[d.isoformat() for d in days]]
+
+
 def _day_texts(days: Iterable[dt.date]) -> list[Column]:
     return [F.lit(d.isoformat()) for d in days]
 

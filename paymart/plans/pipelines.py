@@ -27,8 +27,8 @@ def main_path(
     """Land the topic in RAW, rebuild every day of the range in STAGING, then the mart."""
     raw_path = wh.path("raw/messages")
     jobs.run_to_end(jobs.start_landing(records, raw_path, f"{work}/checkpoints/landing", trigger))
-    raw = jobs.read_landed(wh.spark, raw_path)
     days = days_between(start, end)
+    raw = jobs.read_landed(wh.spark, raw_path, days)
     daily.load_raw_days(wh, raw, days, f"{work}/scratch")
     daily.refresh_mart_days(wh, wh.transactions(), wh.currencies(), days)
     return wh.read_days(daily.GLOBAL_METRICS, days)

@@ -327,7 +327,8 @@ def path_agreement(spark: SparkSession, folder: str, start: str = RANGE[0], end:
     main = _Run(spark, "path_agreement_main").empty()
     raw_path = main.wh.path("raw/messages")
     jobs.run_to_end(jobs.start_landing(_topic(spark, folder), raw_path, f"{main.work}/checkpoints/landing", jobs.RUN_TO_END))
-    daily.load_raw_days(main.wh, jobs.read_landed(spark, raw_path), days_between(start, end), main.scratch)
+    days = days_between(start, end)
+    daily.load_raw_days(main.wh, jobs.read_landed(spark, raw_path, days), days, main.scratch)
     direct = _direct(spark, folder, "path_agreement_direct")
     direct_rows = direct.wh.transactions().where(
         F.col("date_update").between(F.lit(as_date(start)), F.lit(as_date(end)))

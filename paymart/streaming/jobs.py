@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart.operators import envelope
+from paymart.operators.raw_records import routes_for_days
 from paymart.schemas import CURRENCY_COLUMNS, CURRENCY_KIND, TRANSACTION_COLUMNS, TRANSACTION_KIND
 from paymart.warehouse import CURRENCIES, STREAM_REJECTS_DDL, TRANSACTIONS, Warehouse
 
@@ -71,7 +72,7 @@ def start_landing(records: DataFrame, raw_path: str, checkpoint: str, trigger: T
         F.count(F.when(F.col("object_type") == F.lit(TRANSACTION_KIND), 1)).alias("transactions"),
         F.count(F.when(F.col("object_type") == F.lit(CURRENCY_KIND), 1)).alias("currencies"),
     )
-    return _file_sink(observed, raw_path, checkpoint, trigger, "stream_to_raw", partition_by=("object_type",))
+    return _file_sink(observed, raw_path, checkpoint, trigger, "stream_to_raw", partition_by=("object_type", "route"))
 
 
 def landed_per_batch(query: StreamingQuery) -> list[dict]:
@@ -84,11 +85,17 @@ def landed_per_batch(query: StreamingQuery) -> list[dict]:
     return out
 
 
-def read_landed(spark, raw_path: str) -> DataFrame:
-    """The RAW table written by the landing stream, committed files only."""
-    return spark.read.schema("id STRING, raw_json STRING, loaded_at TIMESTAMP, object_type STRING").parquet(
-        raw_path
-    ).select("id", "raw_json", "object_type", "loaded_at")
+def read_landed(spark, raw_path: str, days=None) -> DataFrame:
+    """The RAW table written by the landing stream, committed files only.
+
+    With ``days``, only the splits that a RAW load of those days can use are read.
+    """
+    stored = spark.read.schema(
+        "id STRING, raw_json STRING, loaded_at TIMESTAMP, object_type STRING, route STRING"
+    ).parquet(raw_path)
+    if days is not None:
+        stored = stored.where(F.col("route").isin(*routes_for_days(days)))
+    return stored.select("id", "raw_json", "object_type", "loaded_at")
 
 
 def start_direct_load(

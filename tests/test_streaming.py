@@ -92,3 +92,35 @@ def test_late_days_are_counted_by_utc_arrival_day(spark, work):
         dt.date(2022, 10, 20): (1, dt.datetime(2022, 10, 22, 1, 0)),
         dt.date(2022, 10, 19): (1, dt.datetime(2022, 10, 20, 0, 1)),
     }
+
+
+def test_daily_load_from_routed_raw_equals_load_from_all_raw(spark, work):
+    from paymart.plans import daily
+
+    topic = f"{work}/topic"
+    os.makedirs(topic)
+    texts = [
+        message("a", day="2022-10-20"),
+        message("b", day="2022-10-21"),
+        message("c", day="2022-10-20", amount="x"),
+        message("d", day="2022-10-20").replace('"', "'"),
+        json.dumps({"object_type": "TRANSACTION", "payload": None}),
+        json.dumps({"object_type": "TRANSACTION", "operation_id": "flat", "transaction_dt": "2022-10-20 05:00:00"}),
+        json.dumps({"object_type": "CURRENCY", "payload": {"date_update": "2022-10-20 00:00:00", "currency_code": 410,
+                                                           "currency_code_with": 420, "currency_with_div": 2}}),
+        message("e", day="2022/10/20"),
+    ]
+    drop(spark, topic, "a", [rec(i, t) for i, t in enumerate(texts)])
+    raw_path = f"{work}/raw"
+    jobs.run_to_end(jobs.start_landing(stored_stream(spark, topic), raw_path, f"{work}/ck", jobs.RUN_TO_END))
+    day = [dt.date(2022, 10, 20)]
+    results = []
+    for name, raw in (("all", jobs.read_landed(spark, raw_path)), ("routed", jobs.read_landed(spark, raw_path, day))):
+        wh = Warehouse(spark, f"{work}/wh_{name}").create_tables()
+        daily.load_raw_days(wh, raw, day, f"{work}/s_{name}")
+        tx = sorted(r["operation_id"] for r in wh.transactions().collect())
+        rates = wh.currencies().count()
+        rejects = sorted(r["reason"] for r in daily.read_quarantine(wh, "raw_load_rejects", "2022-10-20").collect())
+        results.append((tx, rates, rejects))
+    assert results[0] == results[1] == (["a", "flat"], 1, ["amount", "bad_payload", "invalid_json"])
+    assert jobs.read_landed(spark, raw_path, day).count() < jobs.read_landed(spark, raw_path).count()
