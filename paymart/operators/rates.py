@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.schemas import RATE_FIELDS, TARGET_CURRENCY
+from paymart.schemas import TARGET_CURRENCY
 
 RATE_KEY = ("date_update", "currency_code", "currency_code_with")
 
@@ -76,10 +76,6 @@ def duplicate_daily_rates(rates: DataFrame, target: int = TARGET_CURRENCY) -> Da
     )
 
 
-def rate_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RATE_FIELDS)
-
-
 # Several target rates on one day, stated in SQL over the stored STAGING rates.
 DUPLICATE_DAILY_RATES_SQL = """
 SELECT CAST(date_update AS DATE) AS day, currency_code, COUNT(*) AS rates,

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from paymart.operators import csv_lines, raw_records, rates
 from paymart.operators.metrics import global_metrics_for_days, in_days, mart_rows, timestamp_days
-from paymart.schemas import CURRENCY_COLUMNS, TRANSACTION_COLUMNS
+from paymart.schemas import CURRENCY_COLUMNS
 from paymart.warehouse import (
     CURRENCIES,
     GLOBAL_METRICS,

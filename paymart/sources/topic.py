@@ -79,9 +79,3 @@ def stored_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder)
     return stream.repartition(min_partitions) if min_partitions else stream
-
-
-def split_table_path(path: str) -> tuple[str, str]:
-    """Folder and file name of a table stored as one Parquet file."""
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return folder or ".", name

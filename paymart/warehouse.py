@@ -262,6 +262,19 @@ class Warehouse:
         """Add rows to a table next to the rows it holds; nothing stored is rewritten."""
         write_clustered(_with_layout_columns(df, layout, load_id), layout).mode("append").parquet(self.path(layout))
 
+    def compact_days(self, layout: TableLayout, days: Sequence[dt.date], load_id: str = "compacted") -> WriteReport:
+        """Rewrite the given days as one load each, merging the small files of many appends.
+
+        The days' rows are first copied to scratch (a table cannot be overwritten while it is
+        read), then each day is replaced by its copy; no row changes.  Run it for days the
+        stream no longer writes to, as any later epoch would add a new load next to it.
+        """
+        days = sorted({as_date(d) for d in days})
+        copy = f"{self.scratch_path('compact')}/rows"
+        self.read_days(layout, days).write.mode("overwrite").parquet(copy)
+        rows = self.spark.read.schema(self.read(layout).schema).parquet(copy)
+        return self.replace_days(layout, rows, days, load_id)
+
     def append(self, layout: TableLayout, df: DataFrame, load_id: str) -> None:
         """Write ``df`` as load ``load_id``; writing the same load again replaces it, adding nothing."""
         writer = write_clustered(_with_layout_columns(df, layout, load_id), layout)

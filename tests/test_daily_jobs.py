@@ -140,3 +140,16 @@ def test_rate_merge_is_first_wins_and_never_updates(spark, work):
     again = daily.merge_rate_file(wh, lines, f"{work}/s2")
     assert again.added.count() == 0
     assert wh.currencies().count() == 4
+
+
+def test_compaction_merges_loads_without_changing_rows(spark, work):
+    wh = seed(spark, work)
+    for epoch in range(3):
+        rows = spark.createDataFrame([stored_tx(f"s{epoch}", D21)], TRANSACTIONS_DDL)
+        wh.append(TRANSACTIONS, rows, f"direct-{epoch}")
+    before = sorted(ops(wh.transactions()), key=str)
+    report = wh.compact_days(TRANSACTIONS, [D20, D21])
+    assert report.rows_per_day == {D20: 1, D21: 4}
+    assert sorted(ops(wh.transactions()), key=str) == before
+    loads = {r["load_id"] for r in spark.read.parquet(wh.path(TRANSACTIONS)).where("date_update = '2022-10-21'").collect()}
+    assert loads == {"compacted"}

@@ -52,3 +52,14 @@ def test_missing_shards_are_found_and_reported(spark, work):
     assert [os.path.basename(p) for p in found] == [f"transactions_batch_{s}.csv" for s in (1, 2, 4)]
     assert missing == [3]
     assert sorted(r["shard"] for r in transaction_shard_lines(spark, found).collect()) == [1, 2, 4]
+
+
+def test_kafka_options_use_scram_over_tls_from_the_earliest_offset():
+    from paymart.sources.topic import kafka_options
+
+    # Credentials below are made up for the test.
+    opts = kafka_options("broker:9091", "payments", username="user", password="secret", truststore_location="/certs/ts.jks")
+    assert opts["startingOffsets"] == "earliest" and opts["failOnDataLoss"] == "false"
+    assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "SCRAM-SHA-512"
+    assert 'username="user"' in opts["kafka.sasl.jaas.config"] and opts["subscribe"] == "payments"
+    assert opts["kafka.ssl.truststore.location"] == "/certs/ts.jks"
