@@ -124,6 +124,41 @@ def mart_rows(
     )
 
 
+def rate_usage(
+    tx: DataFrame,
+    rates: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+    *,
+    target: int = TARGET_CURRENCY,
+    status: str = DONE_STATUS,
+) -> DataFrame:
+    """Per mart group of a range: kept payments, the target rates they met and the fan-out.
+
+    ``matched_rates`` is the number of same-day rates to the target (0 when the default rate 1
+    was used), ``rate_sum`` their sum with NULL rates as 1, and ``paired_rows`` the number of
+    payment-rate pairs the mart summed, so ``paired_rows / payments`` shows how often duplicate
+    rates multiplied each payment.
+    """
+    day_tx = kept_payments(tx.where(in_days(F.col("date_update"), start, end)), status)
+    groups = day_tx.groupBy("date_update", "currency_code").agg(F.count(F.lit(1)).alias("payments"))
+    factors = rate_factors(rates.where(timestamp_days(F.col("date_update"), start, end)), target)
+    joined = groups.join(
+        factors,
+        (groups["currency_code"] == factors["rate_currency"]) & (groups["date_update"] == factors["rate_day"]),
+        "left",
+    )
+    matched = F.coalesce(F.col("n_rates"), F.lit(0))
+    return joined.select(
+        "date_update",
+        F.col("currency_code").alias("currency_from"),
+        "payments",
+        matched.alias("matched_rates"),
+        F.col("rate_sum").cast("decimal(28,6)").alias("rate_sum"),
+        (F.col("payments") * F.greatest(matched, F.lit(1))).alias("paired_rows"),
+    )
+
+
 def global_metrics_for_days(
     tx: DataFrame,
     rates: DataFrame,
@@ -166,3 +201,26 @@ GROUP BY t.date_update, t.currency_code
 """
 GLOBAL_METRICS_DAY_SQL = GLOBAL_METRICS_RANGE_SQL.format(start="2022-10-20", end="2022-10-20")
 GLOBAL_METRICS_BACKFILL_SQL = GLOBAL_METRICS_RANGE_SQL.format(start="2022-10-01", end="2022-10-31")
+
+# Rate fan-out per mart group, stated in SQL over the stored STAGING tables.
+MART_RATE_USAGE_SQL = """
+SELECT t.date_update, t.currency_code AS currency_from, t.payments,
+       COALESCE(r.n_rates, 0) AS matched_rates,
+       CAST(r.rate_sum AS DECIMAL(28, 6)) AS rate_sum,
+       t.payments * GREATEST(COALESCE(r.n_rates, 0), 1) AS paired_rows
+FROM (
+    SELECT date_update, currency_code, COUNT(*) AS payments
+    FROM staging_transactions
+    WHERE status = 'done' AND account_number_from > 0 AND account_number_to > 0
+      AND date_update BETWEEN DATE '2022-10-01' AND DATE '2022-10-31'
+    GROUP BY date_update, currency_code
+) AS t
+LEFT JOIN (
+    SELECT CAST(date_update AS DATE) AS rate_day, currency_code, COUNT(*) AS n_rates,
+           SUM(COALESCE(currency_with_div, 1)) AS rate_sum
+    FROM staging_currencies
+    WHERE currency_code_with = 420
+    GROUP BY CAST(date_update AS DATE), currency_code
+) AS r
+  ON t.currency_code = r.currency_code AND t.date_update = r.rate_day
+"""

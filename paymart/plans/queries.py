@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paymart.config import run_folder
 from paymart.operators import audits, csv_lines, rates
 from paymart.operators.compare import mart_difference, multiset_difference
-from paymart.operators.metrics import global_metrics_for_days
+from paymart.operators.metrics import global_metrics_for_days, rate_usage
 from paymart.operators.raw_records import read_raw, validate_history
 from paymart.plans import daily, pipelines
 from paymart.schemas import CURRENCY_COLUMNS, TRANSACTION_COLUMNS
@@ -105,6 +105,13 @@ def global_metrics_approx(spark: SparkSession, folder: str, start: str = RANGE[0
     )
 
 
+def mart_rate_usage(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
+    """Per mart group of a range: kept payments, matched target rates and payment-rate pairs."""
+    return rate_usage(
+        _given(spark, folder, "staging_transactions"), _given(spark, folder, "staging_currencies"), start, end
+    )
+
+
 def missing_usd_rates(spark: SparkSession, folder: str) -> DataFrame:
     return audits.missing_usd_rates(_given(spark, folder, "staging_transactions"), _given(spark, folder, "staging_currencies"))
 
