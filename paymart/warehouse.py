@@ -227,7 +227,7 @@ class Warehouse:
         part = f"{self.path(layout)}/{layout.day_column}={day.isoformat()}"
         body = df.drop(layout.day_column)
         if layout.split_by_load:
-            body = body.repartition("load_id", *[k for k in layout.hash_keys if k in body.columns])
+            body = body.hint("rebalance", "load_id", *[k for k in layout.hash_keys if k in body.columns])
             body.sortWithinPartitions(*[k for k in layout.sort_keys if k in body.columns]).write.mode(
                 "overwrite"
             ).partitionBy("load_id").parquet(part)
@@ -284,11 +284,11 @@ class Warehouse:
 def write_clustered(df: DataFrame, layout: TableLayout):
     """A writer that splits by the table's partitions, spreads by its hash keys and sorts files.
 
-    Rows are hash-distributed on the layout's keys, so a hot key value does not land in one
-    task unless every key column is equal, and each file is sorted for range reads.
+    Rows are rebalanced on the layout's hash keys: equal keys meet in one task, adaptive
+    execution splits a task whose key is hot (for instance many NULL operation ids) and merges
+    small ones, so file sizes stay even.  Each file is sorted for range reads.
     """
-    hash_keys = [F.col(k) for k in layout.hash_keys]
-    spread = df.repartition(*hash_keys) if hash_keys else df
+    spread = df.hint("rebalance", *layout.hash_keys) if layout.hash_keys else df
     return spread.sortWithinPartitions(*layout.partitions, *layout.sort_keys).write.mode(
         "overwrite"
     ).partitionBy(*layout.partitions)
