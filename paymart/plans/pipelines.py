@@ -53,16 +53,55 @@ def file_path(wh: Warehouse, rate_lines: DataFrame, tx_lines: DataFrame, start:
     return wh.read_days(daily.GLOBAL_METRICS, days)
 
 
+REPORT_DDL = "stage STRING, table_name STRING, outcome STRING, reason STRING, rows BIGINT"
+
+
 def daily_cycle(
     wh: Warehouse, raw: DataFrame, rate_lines: DataFrame, tx_lines: DataFrame, day: str, work: str
 ) -> DataFrame:
     """One scheduled day: RAW load, rate merge, CSV payment load (which wins), mart refresh."""
+    return run_daily_cycle(wh, raw, rate_lines, tx_lines, day, work)[0]
+
+
+def run_daily_cycle(
+    wh: Warehouse, raw: DataFrame, rate_lines: DataFrame, tx_lines: DataFrame, day: str, work: str
+) -> tuple[DataFrame, DataFrame]:
+    """The daily cycle and its report: rows written per stage and table, rejects per reason.
+
+    Row counts come from the stages' reports (one number per stage and table); rejects are
+    counted per reason from the stages' quarantine tables.
+    """
     days = [as_date(day)]
-    daily.load_raw_days(wh, raw, days, f"{work}/scratch/raw")
-    daily.merge_rate_file(wh, rate_lines, f"{work}/scratch/rates")
-    daily.load_csv_days(wh, tx_lines, days, f"{work}/scratch/csv")
-    daily.refresh_mart_days(wh, wh.transactions(), wh.currencies(), days)
-    return wh.read_days(daily.GLOBAL_METRICS, days)
+    raw_load = daily.load_raw_days(wh, raw, days, f"{work}/scratch/raw")
+    merge = daily.merge_rate_file(wh, rate_lines, f"{work}/scratch/rates")
+    csv = daily.load_csv_days(wh, tx_lines, days, f"{work}/scratch/csv")
+    mart = daily.refresh_mart_days(wh, wh.transactions(), wh.currencies(), days)
+    loaded = [
+        ("raw_to_staging", raw_load.writes[0].table, "loaded", None, raw_load.writes[0].total),
+        ("raw_to_staging", raw_load.writes[1].table, "loaded", None, raw_load.writes[1].total),
+        ("csv_rates_merge", "staging/currencies", "loaded", None, merge.report.counts["added"]),
+        ("csv_transactions", csv.report.writes[0].table, "loaded", None, csv.report.writes[0].total),
+        ("global_metrics", mart.table, "loaded", None, mart.total),
+    ]
+    spark = wh.spark
+    report = spark.createDataFrame(loaded, REPORT_DDL)
+    label = daily.run_label(days)
+    for stage, name, rejects in (
+        ("raw_to_staging", "raw_load_rejects", daily.read_quarantine(wh, "raw_load_rejects", label)),
+        ("csv_rates_merge", "rate_file_rejects", merge.rejects),
+        ("csv_transactions", "csv_transaction_rejects", csv.rejects),
+    ):
+        per_reason = rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+        report = report.unionByName(
+            per_reason.select(
+                F.lit(stage).alias("stage"),
+                F.lit(f"quarantine/{name}").alias("table_name"),
+                F.lit("rejected").alias("outcome"),
+                "reason",
+                "rows",
+            )
+        )
+    return wh.read_days(daily.GLOBAL_METRICS, days), report
 
 
 def late_landed_days(raw: DataFrame, start: str, end: str) -> DataFrame:

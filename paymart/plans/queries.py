@@ -329,6 +329,20 @@ def daily_cycle_mart(spark: SparkSession, folder: str, day: str = DAY) -> DataFr
     )
 
 
+def daily_cycle_report(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
+    """Rows written per stage and table, and rejects per reason, of one scheduled day."""
+    run = _Run(spark, "daily_cycle_report").seeded(spark, folder)
+    _, report = pipelines.run_daily_cycle(
+        run.wh,
+        _given(spark, folder, "raw_landing"),
+        _given(spark, folder, "currency_history_csv"),
+        _given(spark, folder, "transaction_batches_csv"),
+        day,
+        run.work,
+    )
+    return report
+
+
 def path_agreement(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
     """STAGING payment rows whose copies differ between the main and the direct path."""
     main = _Run(spark, "path_agreement_main").empty()

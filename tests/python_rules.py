@@ -442,6 +442,26 @@ def expected_results(t):
         tx2 = csv_load([D], tx_dicts)[0]
         return mart(tx2, merged, [D])
     E["daily_cycle_mart"] = (daily_cycle, None)
+    def daily_cycle_report():
+        tx1, cur1, rej1 = raw_load([D], stx, scur)
+        cur_dicts = [dict(zip(RATE_FIELDS, c)) for c in cur1]
+        merged, added, rej2, _ = rate_file(cur_dicts)
+        tx_dicts = [dict(zip(TXC, t)) for t in tx1]
+        tx2, rej3, _ = csv_load([D], tx_dicts)
+        out = [
+            ("raw_to_staging", "staging/transactions", "loaded", None, sum(1 for t in tx1 if t[9] == D)),
+            ("raw_to_staging", "staging/currencies", "loaded", None, sum(1 for c in cur1 if c[0] is not None and c[0].date() == D)),
+            ("csv_rates_merge", "staging/currencies", "loaded", None, len(added)),
+            ("csv_transactions", "staging/transactions", "loaded", None, sum(1 for t in tx2 if t[9] == D)),
+            ("global_metrics", "dwh/global_metrics", "loaded", None, len(mart(tx2, merged, [D]))),
+        ]
+        for stage, name, rejects in (("raw_to_staging", "raw_load_rejects", [r[2] for r in rej1]),
+                                     ("csv_rates_merge", "rate_file_rejects", [r[1] for r in rej2]),
+                                     ("csv_transactions", "csv_transaction_rejects", [r[2] for r in rej3])):
+            for reason, n in collections.Counter(rejects).items():
+                out.append((stage, f"quarantine/{name}", "rejected", reason, n))
+        return out
+    E["daily_cycle_report"] = (daily_cycle_report, None)
     def path_agreement():
         m = collections.Counter(main_tx()[0])
         d = collections.Counter(t for t in direct()[0] if t[9] is not None and R0 <= t[9] <= R1)

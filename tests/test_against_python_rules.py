@@ -40,6 +40,7 @@ NAMES = [
     "direct_path_mart",
     "csv_path_mart",
     "daily_cycle_mart",
+    "daily_cycle_report",
     "path_agreement",
     "late_days_refresh",
     "mart_path_comparison",

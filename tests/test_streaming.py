@@ -124,3 +124,21 @@ def test_daily_load_from_routed_raw_equals_load_from_all_raw(spark, work):
         results.append((tx, rates, rejects))
     assert results[0] == results[1] == (["a", "flat"], 1, ["amount", "bad_payload", "invalid_json"])
     assert jobs.read_landed(spark, raw_path, day).count() < jobs.read_landed(spark, raw_path).count()
+
+
+def test_a_failed_write_stops_the_direct_stream(spark, work):
+    topic = f"{work}/topic"
+    os.makedirs(topic)
+    drop(spark, topic, "a", [rec(0, message("x"))])
+    blocked = f"{work}/blocked"
+    with open(blocked, "w") as f:
+        f.write("a file where the warehouse folder should be")
+    wh = Warehouse(spark, f"{blocked}/wh")
+    query = jobs.start_direct_load(stored_stream(spark, topic), wh, f"{work}/ck", jobs.RUN_TO_END)
+    try:
+        jobs.run_to_end(query)
+    except Exception:
+        pass
+    else:
+        raise AssertionError("the stream kept running after its write failed")
+    assert not query.isActive
