@@ -16,12 +16,23 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder configured for the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+def cores(spark: SparkSession) -> int:
+    """Task slots of the cluster, used to spread small inputs before CPU-heavy parsing."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/paymart-runs/{job}-{uuid.uuid4().hex[:12]}"

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.config import run_folder
+from paymart.config import cores, run_folder
 from paymart.operators import audits, csv_lines, rates
 from paymart.operators.compare import mart_difference, multiset_difference
 from paymart.operators.metrics import global_metrics_for_days, rate_usage
@@ -42,9 +42,7 @@ def _given(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_stream(
-        spark, folder, "topic_messages.parquet", min_partitions=spark.sparkContext.defaultParallelism
-    )
+    return stored_stream(spark, folder, "topic_messages.parquet", min_partitions=cores(spark))
 
 
 class _Run:

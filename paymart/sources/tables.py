@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paymart.config import cores
+
 from paymart.schemas import CURRENCIES_DDL, TRANSACTIONS_DDL
 
 RAW_LANDING_DDL = "id BIGINT, raw_json STRING, object_type STRING, loaded_at TIMESTAMP"
@@ -32,10 +34,14 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     splits than cores and is returned unchanged, so no shuffle is added at scale; a small
     table stored as one file would otherwise be parsed by a single task.
     """
-    want = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= want:
+    if df.isStreaming:
+        return df
+    want = parallelism or cores(df.sparkSession)
+    try:
+        have = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
 
 
 def table_path(folder: str, name: str) -> str:
