@@ -10,7 +10,9 @@ abandoning the rest of its shard.
 from __future__ import annotations
 
 import datetime as dt
+import operator
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,9 +40,11 @@ def typed_transaction_lines(
 
     ``date_update`` is the selected day.  Text columns are kept exactly, ``''`` included.
     """
-    day_strings = [F.lit(d.isoformat()) for d in days]
     texts = _line_texts(TRANSACTION_FIELDS)
-    selected = lines.where(_expected(shards) & day_text(F.col("transaction_dt")).isin(*day_strings))
+    # A day's text is ten characters, so "begins with the day" is the first-ten-characters test,
+    # written as prefix tests that the Parquet reader can use to skip row groups.
+    on_days = reduce(operator.or_, [F.col("transaction_dt").startswith(d.isoformat()) for d in days])
+    selected = lines.where(_expected(shards) & on_days)
     return selected.select(
         "shard",
         "line_no",
