@@ -68,6 +68,22 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
+def is_strict_json(text: Column) -> Column:
+    """The text is a standard JSON object: double quotes only, no NaN or Infinity."""
+    return text.isNotNull() & F.from_json(text, TOP_LEVEL_SCHEMA, _options(True))[CORRUPT].isNull()
+
+
+def strict_reading(text: Column, lenient: Column) -> Column:
+    """The strict envelope reading, derived from the lenient one of the same text.
+
+    The two readings differ only for texts that use a single quote or a NaN/Infinity token, so
+    only those texts are parsed again; for all others the lenient reading is the strict one.
+    """
+    needs_check = F.coalesce(text.contains("'") | text.rlike("NaN|Infinity"), F.lit(False))
+    strict = F.when(needs_check, is_strict_json(text)).otherwise(lenient["is_json"])
+    return lenient.withField("is_json", strict)
+
+
 def record_field(envelope: Column, name: str) -> Column:
     """A field of the message's record: the payload when a payload key exists, else the message."""
     return F.when(envelope["has_payload"], envelope["payload"][name]).otherwise(envelope["top"][name])

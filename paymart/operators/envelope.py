@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.json import decode_value, number_text, read_envelope, record_field, with_parsed
+from paymart.functions.json import decode_value, number_text, read_envelope, record_field, strict_reading, with_parsed
 from paymart.functions.typing import reject_reason, text_day, typed_field, utc_day
 from paymart.operators.raw_records import load_route
 from paymart.schemas import (
@@ -43,14 +43,13 @@ def land_in_raw(parsed: DataFrame) -> DataFrame:
     ``route`` (layout only) says which daily RAW loads can use the row; see
     :func:`paymart.operators.raw_records.load_route`.
     """
-    landed = parsed.where(_lands()).select(
+    return parsed.where(_lands()).select(
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("id"),
         F.col("text").alias("raw_json"),
         F.col("env.object_type").alias("object_type"),
         F.current_timestamp().alias("loaded_at"),
+        load_route(strict_reading(F.col("text"), F.col("env"))).alias("route"),
     )
-    strict = with_parsed(landed, read_envelope(F.col("raw_json"), strict=True), "strict")
-    return strict.select("id", "raw_json", "object_type", "loaded_at", load_route(F.col("strict")).alias("route"))
 
 
 def dropped_records(parsed: DataFrame) -> DataFrame:
