@@ -1,5 +1,9 @@
-"""The job rules restated in plain Python (stdlib json and decimal), row by row, for tests."""
-import json, re, datetime as dt, collections, sys
+"""The job rules restated in plain Python (stdlib json and decimal), row by row, for tests.
+
+Each query's expected rows are built here without Spark, from the same stored tables, so the
+tests compare two independent statements of every rule.
+"""
+import json, re, datetime as dt, collections
 from decimal import Decimal, ROUND_HALF_UP, InvalidOperation
 import duckdb
 
@@ -10,6 +14,7 @@ INTS = {"account_number_from","account_number_to","currency_code","amount","curr
 LIMITS = {"operation_id":36,"country":50,"status":20,"transaction_type":30}
 
 def sq_to_dq(t):
+    """Rewrite single-quoted pseudo-JSON into standard JSON, for the lenient reading."""
     out=[]; i=0; n=len(t); mode=None
     while i<n:
         c=t[i]
