@@ -64,7 +64,7 @@ def materialize(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -
 
     The read-back has the same schema, partition columns last.
     """
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     data = [f for f in df.schema.fields if f.name not in partition_by]
     parts = [f for f in df.schema.fields if f.name in partition_by]
     return df.sparkSession.read.schema(StructType(data + parts)).parquet(path)
@@ -73,7 +73,7 @@ def materialize(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -
 def write_quarantine(wh: Warehouse, name: str, rejects: DataFrame, run: str) -> int:
     """Replace the rejects of one run in a quarantine table; a rerun replaces them again."""
     path = f"{wh.quarantine_path(name)}/run={run}"
-    rejects.coalesce(1).write.mode("overwrite").parquet(path)
+    rejects.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return wh.spark.read.schema(rejects.schema).parquet(path).count()
 
 

@@ -166,7 +166,9 @@ def _snapshot_sink(totals: DataFrame, path: str, checkpoint: str, trigger: Trigg
     """
 
     def write_totals(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        batch.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{path}/epoch={epoch_id}"
+        )
 
     writer = (
         totals.writeStream.outputMode("complete")

@@ -148,9 +148,9 @@ class Warehouse:
         """Create the typed tables and the stream quarantine empty, dropping any rows they held."""
         for layout in layouts if layouts is not None else (TRANSACTIONS, CURRENCIES, GLOBAL_METRICS):
             empty = self.spark.createDataFrame([], _stored_ddl(layout))
-            empty.write.mode("overwrite").partitionBy(*layout.partitions).parquet(self.path(layout))
+            _static(empty.write).partitionBy(*layout.partitions).parquet(self.path(layout))
         rejects = self.spark.createDataFrame([], STREAM_REJECTS_DDL)
-        rejects.write.mode("overwrite").partitionBy("load_id").parquet(self.quarantine_path("stream_rejects"))
+        _static(rejects.write).partitionBy("load_id").parquet(self.quarantine_path("stream_rejects"))
         return self
 
     def import_table(self, layout: TableLayout, df: DataFrame, load_id: str = BATCH_LOAD) -> None:
@@ -228,13 +228,11 @@ class Warehouse:
         body = df.drop(layout.day_column)
         if layout.split_by_load:
             body = body.hint("rebalance", "load_id", *[k for k in layout.hash_keys if k in body.columns])
-            body.sortWithinPartitions(*[k for k in layout.sort_keys if k in body.columns]).write.mode(
-                "overwrite"
-            ).partitionBy("load_id").parquet(part)
+            sorted_body = body.sortWithinPartitions(*[k for k in layout.sort_keys if k in body.columns])
+            _static(sorted_body.write).partitionBy("load_id").parquet(part)
         else:
-            body.coalesce(1).sortWithinPartitions(
-                *[k for k in layout.sort_keys if k in body.columns]
-            ).write.mode("overwrite").parquet(part)
+            sorted_body = body.coalesce(1).sortWithinPartitions(*[k for k in layout.sort_keys if k in body.columns])
+            _static(sorted_body.write).parquet(part)
 
     def _clear_leftovers(self, layout: TableLayout, rows: dict[dt.date, int], load_id: str) -> None:
         empty = self.spark.createDataFrame([], _stored_ddl(layout))
@@ -256,7 +254,7 @@ class Warehouse:
         )
         for day_value, other_load in others:
             part = f"{self.path(layout)}/{layout.day_column}={day_value.isoformat()}/load_id={other_load}"
-            empty.drop(layout.day_column, "load_id").write.mode("overwrite").parquet(part)
+            _static(empty.drop(layout.day_column, "load_id").write).parquet(part)
 
     def add(self, layout: TableLayout, df: DataFrame, load_id: str = BATCH_LOAD) -> None:
         """Add rows to a table next to the rows it holds; nothing stored is rewritten."""
@@ -271,7 +269,7 @@ class Warehouse:
         """
         days = sorted({as_date(d) for d in days})
         copy = f"{self.scratch_path('compact')}/rows"
-        self.read_days(layout, days).write.mode("overwrite").parquet(copy)
+        _static(self.read_days(layout, days).write).parquet(copy)
         rows = self.spark.read.schema(self.read(layout).schema).parquet(copy)
         return self.replace_days(layout, rows, days, load_id)
 
@@ -281,6 +279,11 @@ class Warehouse:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(layout))
 
 
+def _static(writer):
+    """An overwriting writer that replaces everything under its path, whatever the session's mode."""
+    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_clustered(df: DataFrame, layout: TableLayout):
     """A writer that splits by the table's partitions, spreads by its hash keys and sorts files.
 

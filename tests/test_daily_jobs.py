@@ -153,3 +153,14 @@ def test_compaction_merges_loads_without_changing_rows(spark, work):
     assert sorted(ops(wh.transactions()), key=str) == before
     loads = {r["load_id"] for r in spark.read.parquet(wh.path(TRANSACTIONS)).where("date_update = '2022-10-21'").collect()}
     assert loads == {"compacted"}
+
+
+def test_day_replacement_ignores_a_dynamic_session_mode(spark, work):
+    wh = seed(spark, work)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        wh.append(TRANSACTIONS, spark.createDataFrame([stored_tx("streamed", D20)], TRANSACTIONS_DDL), "direct-0")
+        daily.load_raw_days(wh, raw_rows(spark, []), [D20], f"{work}/s")
+        assert sorted(ops(wh.transactions()), key=str) == sorted([("nul", None), ("old21", D21)], key=str)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
