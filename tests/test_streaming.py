@@ -142,3 +142,22 @@ def test_a_failed_write_stops_the_direct_stream(spark, work):
     else:
         raise AssertionError("the stream kept running after its write failed")
     assert not query.isActive
+
+
+def test_a_late_message_reaches_staging_when_its_day_is_rerun(spark, work):
+    from paymart.plans import daily
+
+    topic = f"{work}/topic"
+    os.makedirs(topic)
+    day = [dt.date(2022, 10, 20)]
+    drop(spark, topic, "a", [rec(0, message("early"), dt.datetime(2022, 10, 20, 11))])
+    raw_path, ck = f"{work}/raw", f"{work}/ck"
+    wh = Warehouse(spark, f"{work}/wh").create_tables()
+    jobs.run_to_end(jobs.start_landing(stored_stream(spark, topic), raw_path, ck, jobs.RUN_TO_END))
+    daily.load_raw_days(wh, jobs.read_landed(spark, raw_path, day), day, f"{work}/s1")
+    assert [r["operation_id"] for r in wh.transactions().collect()] == ["early"]
+    # The late record arrives two days after its business day.
+    drop(spark, topic, "b", [rec(1, message("late"), dt.datetime(2022, 10, 22, 9))])
+    jobs.run_to_end(jobs.start_landing(stored_stream(spark, topic), raw_path, ck, jobs.RUN_TO_END))
+    daily.load_raw_days(wh, jobs.read_landed(spark, raw_path, day), day, f"{work}/s2")
+    assert sorted(r["operation_id"] for r in wh.transactions().collect()) == ["early", "late"]
