@@ -43,7 +43,7 @@ def typed_transaction_lines(
     texts = _line_texts(TRANSACTION_FIELDS)
     # A day's text is ten characters, so "begins with the day" is the first-ten-characters test,
     # written as prefix tests that the Parquet reader can use to skip row groups.
-    on_days = reduce(operator.or_, [F.col("transaction_dt").startswith(d.isoformat()) for d in days])
+    on_days = reduce(operator.or_, [F.col("transaction_dt").startswith(d.isoformat()) for d in days], F.lit(False))
     selected = lines.where(_expected(shards) & on_days)
     return selected.select(
         "shard",

@@ -170,6 +170,8 @@ def refresh_mart_days(
 ) -> WriteReport:
     """Replace the given days of the mart; a day without kept payments is emptied."""
     days = sorted({as_date(d) for d in days})
+    if not days:
+        return WriteReport(GLOBAL_METRICS.name, {})
     if days == days_between(days[0], days[-1]):
         rows = global_metrics_for_days(tx, currencies, days[0], days[-1], approx_senders=approx_senders)
     else:

@@ -197,6 +197,8 @@ class Warehouse:
         to count rows per day), so callers pass a materialized or small frame.
         """
         days = sorted({as_date(d) for d in days})
+        if not days:
+            return WriteReport(layout.name, {})
         stored = _with_layout_columns(df, layout, load_id)
         day_col = F.col(layout.day_column)
         stored = stored.where(day_col.isin(*[F.lit(d) for d in days]))

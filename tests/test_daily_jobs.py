@@ -164,3 +164,11 @@ def test_day_replacement_ignores_a_dynamic_session_mode(spark, work):
         assert sorted(ops(wh.transactions()), key=str) == sorted([("nul", None), ("old21", D21)], key=str)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+
+
+def test_jobs_without_days_change_nothing(spark, work):
+    wh = seed(spark, work)
+    before = sorted(ops(wh.transactions()), key=str)
+    assert daily.refresh_mart_days(wh, wh.transactions(), wh.currencies(), []).rows_per_day == {}
+    assert wh.replace_days(TRANSACTIONS, wh.transactions(), []).rows_per_day == {}
+    assert sorted(ops(wh.transactions()), key=str) == before
