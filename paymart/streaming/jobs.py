@@ -125,12 +125,17 @@ def start_direct_load(
             good_tx = tx.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
             good_rates = rates.where(F.col("reason").isNull()).select(*CURRENCY_COLUMNS)
             rejects = envelope.rejects_of(tx, rates)
-            counts = {"transactions": good_tx.count(), "currencies": good_rates.count()}
-            if counts["transactions"]:
+            tagged = (
+                good_tx.select(F.lit("transactions").alias("out"))
+                .unionByName(good_rates.select(F.lit("currencies").alias("out")))
+                .unionByName(rejects.select(F.lit("rejects").alias("out")))
+            )
+            counts = {row["out"]: row["count"] for row in tagged.groupBy("out").count().collect()}
+            if counts.get("transactions"):
                 wh.append(TRANSACTIONS, good_tx, load_id)
-            if counts["currencies"]:
+            if counts.get("currencies"):
                 wh.append(CURRENCIES, good_rates, load_id)
-            if not rejects.isEmpty():
+            if counts.get("rejects"):
                 rejects.withColumn("load_id", F.lit(load_id)).coalesce(1).write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic"
                 ).partitionBy("load_id").parquet(quarantine)
