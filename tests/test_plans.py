@@ -37,3 +37,16 @@ def test_raw_load_parses_each_row_once(spark, data_dir):
     parsing = [sec.split("\n", 1)[0] for sec in sections[1:] if "from_json(" in sec]
     assert parsing and all(name.startswith("Generate") for name in parsing)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_sketched_mart_needs_fewer_shuffles(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    tx = queries._given(spark, folder, "staging_transactions")
+    rates = queries._given(spark, folder, "staging_currencies")
+    exact = plan(global_metrics_for_days(tx, rates, "2022-10-01", "2022-10-31"))
+    approx = plan(global_metrics_for_days(tx, rates, "2022-10-01", "2022-10-31", approx_senders=True))
+
+    def shuffles(text):
+        return len(re.findall(r"\n\(\d+\) Exchange", text))
+
+    assert shuffles(approx) < shuffles(exact)
