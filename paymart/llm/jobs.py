@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.config import run_folder
-from paymart.llm import chat, decontamination, sentencepieces, sharding, warc
+from paymart.llm import chat, decontamination, near_duplicates, sentencepieces, sharding, warc
 from paymart.llm.frames import table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -63,6 +63,13 @@ def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sentencepieces.tokenised(table(spark, folder, "documents"), model)
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by runs of four words; one of each is kept."""
+    groups = near_duplicates.near_duplicates(table(spark, folder, "documents"), words=4)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations (``conv_id, turn, role, text``) and digest what is read back.
 
