@@ -8,12 +8,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.config import run_folder
-from paymart.llm import chat, decontamination, near_duplicates, sentencepieces, sharding, warc
+from paymart.llm import (
+    chat,
+    decontamination,
+    language,
+    near_duplicates,
+    neighbours,
+    quality,
+    sentencepieces,
+    sharding,
+    toxicity,
+    warc,
+)
 from paymart.llm.frames import table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    scores = toxicity.fit(docs, table(spark, folder, "labels")).scored(docs.select("doc_id", "text"))
+    predicted = (F.col("score") >= toxicity.TOXIC).cast("int")
+    return scores.select("row.doc_id", "score").select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labelled documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    network = quality.fit(docs, table(spark, folder, "labels"))
+    scores = docs.select("doc_id", quality.held_out().alias("held_out"), quality.score(F.col("text"), network).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the documents that are not held out."""
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", language.predicted(F.col("text"), language.fit(docs)).alias("found"))
+    return found.select(
+        "doc_id", language.held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold benchmark passages: words, words hit, items found and the verdict."""
     report = decontamination.contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
@@ -63,6 +101,11 @@ def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sentencepieces.tokenised(table(spark, folder, "documents"), model)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, by runs of four words; one of each is kept."""
     groups = near_duplicates.near_duplicates(table(spark, folder, "documents"), words=4)
