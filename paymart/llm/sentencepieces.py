@@ -26,6 +26,10 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 MARK = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+#: Words cut further where Latin letters meet other characters, for models without pieces across such places.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_RUNS = re.compile(f"{MARK}*[{_LATIN}]+|{MARK}*[^{_LATIN}{MARK}]+|{MARK}+")
+_ACROSS = re.compile(f"[{_LATIN}][^{_LATIN}]|[^{_LATIN}{MARK}][{_LATIN}]")
 #: Texts whose ids must agree with the original library before a model is used.
 PROBES = (
     "",
@@ -130,8 +134,8 @@ class Pieces:
     it has not met before.  Where pieces may span words, whole texts are encoded instead.
     """
 
-    #: Words remembered before the memory is emptied.
-    MOST_WORDS = 1_000_000
+    #: Words remembered before the memory is emptied; about 40 MB.
+    MOST_WORDS = 250_000
 
     def __init__(self, model: bytes) -> None:
         self.tokenizer = build_tokenizer(model)
@@ -139,9 +143,11 @@ class Pieces:
         steps = self.tokenizer.normalizer
         self.plain = len(steps) == 2  # the mark before the text, and marks for spaces
         self.words = Tokenizer(self.tokenizer.model)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         ids = range(self.tokenizer.get_vocab_size())
         texts = [self.tokenizer.id_to_token(i) for i in ids]
+        pieces = (text for text in texts if not re.fullmatch("<.*>", text))
+        self.cut = _WORDS if any(map(_ACROSS.search, pieces)) else _RUNS
         self.bytes = [
             bytes([int(text[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", text) else text.replace(MARK, " ").encode()
             for text in texts
@@ -151,14 +157,14 @@ class Pieces:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        cut = [_WORDS.findall(self._normal(text)) for text in texts]
+        cut = [self.cut.findall(self._normal(text)) for text in texts]
         if len(self.known) > self.MOST_WORDS:
             self.known.clear()
         new = list(set(chain.from_iterable(cut)).difference(self.known))
         for word, encoding in zip(new, self.words.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = encoding.ids
+            self.known[word] = np.array(encoding.ids, np.int32).tobytes()
         get = self.known.__getitem__
-        return [np.array(list(chain.from_iterable(map(get, words))), np.int32) for words in cut]
+        return [np.frombuffer(b"".join(map(get, words)), np.int32) for words in cut]
 
     def _normal(self, text: str) -> str:
         if not self.plain:
