@@ -36,6 +36,8 @@ SIMILARITY = (4, 5)
 BLOCK_SETS, BLOCK_HASHES = 1500, 1_500_000
 #: Members of a large group, on average, that every block of the group gets to see.
 LEADERS = 64
+#: So many classes (about 70 bytes each) are sent to every executor to pick out their texts; more are joined by a shuffle.
+MOST_SENT = 500_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -228,7 +230,8 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFram
         sets = [shingles(text, words) for text in texts]
         return pd.DataFrame({"node": [set_name(s) for s in sets], "hashes": sets})
 
-    texts = docs.select("doc_id", "text").alias("d").join(members.alias("m"), F.expr("d.doc_id <=> m.doc_id"))
+    wanted = F.broadcast(members) if members.count() <= MOST_SENT else members
+    texts = docs.select("doc_id", "text").alias("d").join(wanted.alias("m"), F.expr("d.doc_id <=> m.doc_id"))
     texts = texts.select("d.text", "m.node", "group", "members", "blocks").distinct()
     # Another text under the id of a class is not the one that stands for it.
     sets = (
