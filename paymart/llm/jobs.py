@@ -71,9 +71,10 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     ``grown_shard`` is where a document would lie among 17 shards.
     """
     path = run_folder(spark, "shards")
-    sharding.write_shards(table(spark, folder, "documents"), path)
+    docs = table(spark, folder, "documents")
+    sharding.write_shards(docs, path)
     doc_id, text = F.col("record.doc_id"), F.col("record.text")
-    return sharding.read_shards(spark, path).select(
+    return sharding.read_shards(spark, path, docs.schema).select(
         doc_id.alias("doc_id"),
         (sharding.text_bytes(text) + 1).alias("size"),
         F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),

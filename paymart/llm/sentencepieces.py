@@ -207,13 +207,13 @@ def encoded(text: Column, model: bytes) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         pieces = checked_pieces(model)
-        out = pd.Series([None] * len(texts), dtype=object)
+        out: list[np.ndarray | None] = [None] * len(texts)
         known = [i for i, text in enumerate(texts) if text is not None]
         for start in range(0, len(known), 256):
             part = known[start : start + 256]
             for i, ids in zip(part, pieces.encode([texts.iat[i] for i in part]), strict=True):
-                out.iat[i] = ids
-        return out
+                out[i] = ids
+        return pd.Series(out, dtype=object)
 
     return encode(text)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARDS = 16
 #: Text that one bucket holds on average; a task holds a few buckets at a time.
@@ -52,13 +53,14 @@ def write_shards(
     ).option("compression", "zstd").parquet(path)
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The records written by ``write_shards`` with their ``shard`` and their ``slot`` in it.
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The records written by ``write_shards`` from rows of ``schema``, with their ``shard`` and ``slot`` in it.
 
     Slots count from 0 without gaps, bucket after bucket.  Only the counts of the buckets are
     summed up, never the records.
     """
-    rows = spark.read.parquet(path)
+    columns = StructType().add("record", schema).add("bucket", "long").add("place", "integer").add("shard", "integer")
+    rows = spark.read.schema(columns).parquet(path)
     counts = rows.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
