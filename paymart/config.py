@@ -1,7 +1,7 @@
 """Where jobs keep their tables, checkpoints and scratch data.
 
 Everything lives on the shared folder the cluster names in ``spark.checkpoint.dir``; when a
-session has none, Spark's own warehouse folder ``spark.sql.warehouse.dir`` is used.  Each run
+session on one machine has none, its warehouse folder ``spark.sql.warehouse.dir`` is used.  Each run
 takes a fresh sub-folder, so runs never share or clean up each other's files.
 """
 
@@ -21,18 +21,12 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
-def cores(spark: SparkSession) -> int:
-    """Task slots of the cluster, used to spread small inputs before CPU-heavy parsing."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.default.parallelism", None) or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/paymart-runs/{job}-{uuid.uuid4().hex[:12]}"

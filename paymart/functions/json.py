@@ -45,7 +45,7 @@ def read_envelope(text: Column, *, strict: bool) -> Column:
     opts = _options(strict)
     top = F.from_json(text, TOP_LEVEL_SCHEMA, opts)
     nested = F.from_json(text, NESTED_SCHEMA, opts)
-    is_json = text.isNotNull() & top[CORRUPT].isNull()
+    is_json = text.isNotNull() & top[CORRUPT].isNull() & is_one_value(text)
     has_payload = F.coalesce(F.array_contains(F.json_object_keys(text), "payload"), F.lit(False))
     payload = nested["payload"]
     return F.struct(
@@ -58,6 +58,12 @@ def read_envelope(text: Column, *, strict: bool) -> Column:
     )
 
 
+def is_one_value(text: Column) -> Column:
+    """The text is neither blank nor goes on after its first JSON value, which the parser would ignore."""
+    known = F.regexp_replace(text, r"\bNaN\b|[+-]?\bInfinity\b", "0")  # which only the lenient reading accepts
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), known, F.lit("]"))) == 1, F.lit(False))
+
+
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     """``df`` with one more column holding ``parsed``, evaluated exactly once per row.
 
@@ -70,7 +76,8 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 
 def is_strict_json(text: Column) -> Column:
     """The text is a standard JSON object: double quotes only, no NaN or Infinity."""
-    return text.isNotNull() & F.from_json(text, TOP_LEVEL_SCHEMA, _options(True))[CORRUPT].isNull()
+    parsed = F.from_json(text, TOP_LEVEL_SCHEMA, _options(True))
+    return text.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(text)
 
 
 def strict_reading(text: Column, lenient: Column) -> Column:

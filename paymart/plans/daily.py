@@ -73,7 +73,7 @@ def materialize(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -
 def write_quarantine(wh: Warehouse, name: str, rejects: DataFrame, run: str) -> int:
     """Replace the rejects of one run in a quarantine table; a rerun replaces them again."""
     path = f"{wh.quarantine_path(name)}/run={run}"
-    rejects.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return wh.spark.read.schema(rejects.schema).parquet(path).count()
 
 

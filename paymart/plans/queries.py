@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.config import cores, run_folder
+from paymart.config import run_folder
 from paymart.operators import audits, csv_lines, rates
 from paymart.operators.compare import mart_difference, multiset_difference
 from paymart.operators.metrics import global_metrics_for_days, rate_usage
@@ -27,13 +27,15 @@ from paymart.warehouse import CURRENCIES, GLOBAL_METRICS, TRANSACTIONS, Warehous
 
 DAY = "2022-10-20"
 RANGE = ("2022-10-01", "2022-10-31")
+#: Topic files that one micro-batch takes; a drained stream takes all files in several batches.
+FILES_PER_BATCH = 500
 
 
 def _given(spark: SparkSession, folder: str, name: str) -> DataFrame:
     readers = {
         "staging_transactions": tables.staging_transactions,
         "staging_currencies": tables.staging_currencies,
-        "raw_landing": lambda spark, path: tables.spread(tables.raw_landing(spark, path)),
+        "raw_landing": tables.raw_landing,
         "topic_messages": tables.topic_messages,
         "transaction_batches_csv": tables.transaction_lines,
         "currency_history_csv": tables.rate_lines,
@@ -42,7 +44,12 @@ def _given(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_stream(spark, folder, "topic_messages.parquet", min_partitions=cores(spark))
+    """The stored topic from its first record; a file or a folder of part files.
+
+    The pattern in the path makes the stream accept either.
+    """
+    path = tables.table_path(folder, "topic_messages")
+    return stored_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files_per_trigger=FILES_PER_BATCH)
 
 
 class _Run:

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.config import cores
-
 from paymart.schemas import CURRENCIES_DDL, TRANSACTIONS_DDL
 
 RAW_LANDING_DDL = "id BIGINT, raw_json STRING, object_type STRING, loaded_at TIMESTAMP"
@@ -27,23 +25,6 @@ RATE_LINES_DDL = (
 )
 
 
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a batch frame over at least ``parallelism`` tasks (default: the cluster's cores).
-
-    Used before CPU-heavy per-row work such as JSON parsing.  A large scan already has more
-    splits than cores and is returned unchanged, so no shuffle is added at scale; a small
-    table stored as one file would otherwise be parsed by a single task.
-    """
-    if df.isStreaming:
-        return df
-    want = parallelism or cores(df.sparkSession)
-    try:
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if have >= want else df.repartition(want)
-
-
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -108,7 +108,8 @@ def start_direct_load(
     """Parse messages and append valid payments and rates to STAGING, rejects to quarantine.
 
     Each micro-batch is parsed once and cached while its three writes run, payments first.
-    Rows go to ``load_id = <name>-<epoch>``, so a replayed epoch replaces its own rows.
+    Rows go to ``load_id = <name>-<query id>-<epoch>``, so a replayed epoch replaces its own rows and
+    a stream with another checkpoint replaces none.
     An empty batch or branch writes nothing; a failed write raises and stops the stream.
     """
     parsed = envelope.parse_records(records)
@@ -119,7 +120,8 @@ def start_direct_load(
         try:
             if batch.isEmpty():
                 return
-            load_id = f"{name}-{epoch_id}"
+            query_id = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            load_id = f"{name}-{query_id}-{epoch_id}"
             tx = envelope.direct_transactions(batch)
             rates = envelope.direct_rates(batch)
             good_tx = tx.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
@@ -136,7 +138,7 @@ def start_direct_load(
             if counts.get("currencies"):
                 wh.append(CURRENCIES, good_rates, load_id)
             if counts.get("rejects"):
-                rejects.withColumn("load_id", F.lit(load_id)).coalesce(1).write.mode("overwrite").option(
+                rejects.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option(
                     "partitionOverwriteMode", "dynamic"
                 ).partitionBy("load_id").parquet(quarantine)
             log.info("direct load epoch %s: %s", epoch_id, counts)

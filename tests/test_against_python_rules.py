@@ -23,6 +23,8 @@ NAMES = [
     "parse_topic_envelopes",
     "raw_to_staging_transactions",
     "raw_to_staging_rates",
+    "global_metrics_day",
+    "global_metrics_backfill",
     "raw_load_rejects",
     "raw_to_staging_backfill",
     "raw_rates_backfill",

@@ -11,8 +11,6 @@ from paymart.plans import queries
 from paymart.warehouse import CLUSTERED_TRANSACTIONS_SQL
 
 CASES = {
-    "global_metrics_day": (metrics.GLOBAL_METRICS_DAY_SQL, queries.global_metrics_day),
-    "global_metrics_backfill": (metrics.GLOBAL_METRICS_BACKFILL_SQL, queries.global_metrics_backfill),
     "mart_exclusions": (audits.MART_EXCLUSIONS_SQL, queries.mart_exclusions),
     "mart_rate_usage": (metrics.MART_RATE_USAGE_SQL, queries.mart_rate_usage),
     "missing_usd_rates": (audits.MISSING_USD_RATES_SQL, queries.missing_usd_rates),
