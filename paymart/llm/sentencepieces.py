@@ -25,6 +25,8 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 
 MARK = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
+#: Texts that a task encodes together.
+AT_ONCE = 128
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 #: Words cut further where Latin letters meet other characters, for models without pieces across such places.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -197,49 +199,33 @@ def read_model(docs: DataFrame, path: str) -> bytes:
 
 
 def encoded(text: Column, model: bytes) -> Column:
-    """Piece ids of each text as ``array<int>``; empty for an empty text, null for null.
+    """A struct of the piece ids of each text and whether they decode to it (``restored``).
 
-    The batch of a task is encoded in threads where the executor allows them
-    (``RAYON_NUM_THREADS``).
+    The ids of an empty text are empty; for null both are null.  Texts are encoded in threads where the
+    executor allows them (``RAYON_NUM_THREADS``), and returned a few at a time so that a task never holds the ids
+    of a whole batch.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         pieces = checked_pieces(model)
-        out: list[np.ndarray | None] = [None] * len(texts)
-        known = [i for i, text in enumerate(texts) if text is not None]
-        for start in range(0, len(known), 256):
-            part = known[start : start + 256]
-            for i, ids in zip(part, pieces.encode([texts.iat[i] for i in part]), strict=True):
-                out[i] = ids
-        return pd.Series(out, dtype=object)
+        for texts in batches:
+            for start in range(0, len(texts), AT_ONCE):
+                part = texts.iloc[start : start + AT_ONCE].tolist()
+                ids = iter(pieces.encode([one for one in part if one is not None]))
+                rows = [(None, None) if one is None else (found := next(ids), pieces.decode(found.tolist()) == one) for one in part]
+                yield pd.DataFrame({"ids": pd.Series([row[0] for row in rows], dtype=object), "restored": [row[1] for row in rows]})
 
     return encode(text)
 
 
-def decoded(ids: Column, model: bytes) -> Column:
-    """The text that piece ids stand for; null for null."""
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        decode_one = checked_pieces(model).decode
-        return pd.Series([None if row is None else decode_one(row.tolist()) for row in rows], dtype=object)
-
-    return decode(ids)
-
-
 def tokenised(docs: DataFrame, model_path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``ids``, ``n_tokens`` and whether decoding returns the text.
 
     ``restored`` is false where the model itself changes a text, such as one that holds the
     marker for spaces; it is null for a null text.
     """
-    model = read_model(docs, model_path)
-    ids = docs.select("doc_id", "text", encoded(F.col("text"), model).alias("ids"))
-    return ids.select(
-        "doc_id",
-        "ids",
-        F.when(F.col("ids").isNotNull(), F.size("ids")).alias("n_tokens"),
-        (decoded(F.col("ids"), model) == F.col("text")).alias("restored"),
-    )
+    tokens = docs.select("doc_id", encoded(F.col("text"), read_model(docs, model_path)).alias("t"))
+    count = F.when(F.col("t.ids").isNotNull(), F.size("t.ids"))
+    return tokens.select("doc_id", "t.ids", count.alias("n_tokens"), "t.restored")
