@@ -59,7 +59,9 @@ def loaded_transactions(typed: DataFrame) -> DataFrame:
 
 
 def transaction_rejects(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("reason").isNotNull()).select("shard", "line_no", "reason")
+    """Rejected lines with the day they were selected for."""
+    day = F.col("date_update").cast("string").alias("day")
+    return typed.where(F.col("reason").isNotNull()).select("shard", "line_no", "reason", day)
 
 
 def arrived_shards(lines: DataFrame, shards: Sequence[int] = EXPECTED_SHARDS) -> set[int]:

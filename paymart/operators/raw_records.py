@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.json import read_envelope, record_field, record_is_readable, with_parsed
-from paymart.functions.typing import DAY_PATTERN, day_text, reject_reason, text_day, typed_field
+from paymart.functions.typing import day_text, reject_reason, text_day, typed_field
 from paymart.schemas import CURRENCY_KIND, MESSAGE_KINDS, PAYLOAD_FIELDS, RATE_FIELDS, TRANSACTION_FIELDS, TRANSACTION_KIND
 
 _DAY_FIELD = {TRANSACTION_KIND: "transaction_dt", CURRENCY_KIND: "date_update"}
@@ -66,7 +66,7 @@ def load_route(envelope: Column) -> Column:
     return (
         F.when(~e["is_json"], F.lit(ALWAYS_ROUTE))
         .when(kind.isin(*MESSAGE_KINDS) & e["has_payload"] & ~e["payload_is_object"], F.lit(ALWAYS_ROUTE))
-        .when(kind.isin(*MESSAGE_KINDS) & head.rlike(DAY_PATTERN), head)
+        .when(kind.isin(*MESSAGE_KINDS) & text_day(day_source).isNotNull(), head)
         .otherwise(F.lit(NEVER_ROUTE))
     )
 
@@ -85,10 +85,14 @@ def _selected(kind: str, days: Iterable[dt.date]) -> Column:
     return (
         (F.col("kind") == F.lit(kind))
         & F.col("readable")
-        & day_text(F.col("rec")[_DAY_FIELD[kind]]).isin(*_day_texts(days))
+        & _record_day(kind).isin(*_day_texts(days))
     )
 
 
+def _record_day(kind: str) -> Column:
+    return day_text(F.col("rec")[_DAY_FIELD[kind]])
+
+
 def _typing(kind: str) -> Column:
     fields = _FIELDS[kind]
     return reject_reason(fields, {name: F.col("rec")[name] for name in fields})
@@ -106,7 +110,7 @@ def classify_for_days(read: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     """What a RAW load of the given days does with each row, in one pass over RAW.
 
     Columns: ``part`` ('tx', 'rate' or 'reject'; rows the load ignores are dropped),
-    ``reason`` for rejects, ``id``, the stored ``object_type``, and the typed ``tx`` and
+    ``reason`` for rejects, the selected ``day`` (NULL for rejects of every day), ``id``, the stored ``object_type``, and the typed ``tx`` and
     ``rate`` records.  Invalid JSON and bad payloads are rejects whatever their day; records
     selected for a requested day are rejected when a field fails its typing rule.
     """
@@ -128,6 +132,7 @@ def classify_for_days(read: DataFrame, days: Iterable[dt.date]) -> DataFrame:
         read.select(
             part.alias("part"),
             reason.alias("reason"),
+            F.when(tx_selected, _record_day(TRANSACTION_KIND)).when(rate_selected, _record_day(CURRENCY_KIND)).alias("day"),
             "id",
             "object_type",
             F.when(part == F.lit("tx"), _typed_struct(TRANSACTION_KIND)).alias("tx"),

@@ -54,11 +54,6 @@ class LoadReport:
         return self
 
 
-def run_label(days: Sequence[dt.date]) -> str:
-    first, last = min(days), max(days)
-    return first.isoformat() if first == last else f"{first.isoformat()}_{last.isoformat()}"
-
-
 def materialize(df: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once as Parquet at ``path`` and return it read back from there.
 
@@ -81,6 +76,38 @@ def read_quarantine(wh: Warehouse, name: str, run: str) -> DataFrame:
     return wh.spark.read.parquet(f"{wh.quarantine_path(name)}/run={run}")
 
 
+#: Part of a quarantine table for rejects that belong to no day, which every run meets again.
+NO_DAY = "none"
+
+
+def write_day_rejects(wh: Warehouse, name: str, rejects: DataFrame, days: Sequence[dt.date]) -> int:
+    """Replace the rejects of the given days and those of no day (``day`` NULL); other days stay.
+
+    ``rejects`` is read several times, so callers pass a materialized frame.
+    """
+    path = wh.quarantine_path(name)
+    found = {row["day"]: row["count"] for row in rejects.groupBy("day").count().collect()}
+    body = rejects.drop("day")
+
+    def replace(part: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/day={part}")
+
+    replace(NO_DAY, rejects.where(F.col("day").isNull()).drop("day"))
+    dated = rejects.where(F.col("day").isNotNull())
+    dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    stored = wh.spark.read.parquet(path).where(F.col("day").isin([d.isoformat() for d in days]))
+    for row in stored.select("day").distinct().collect():
+        if row["day"] not in found:
+            replace(row["day"], body.limit(0))
+    return sum(found.values())
+
+
+def read_day_rejects(wh: Warehouse, name: str, days: Sequence[dt.date]) -> DataFrame:
+    """Rejects of the given days and those of no day."""
+    parts = [NO_DAY, *[as_date(d).isoformat() for d in days]]
+    return wh.spark.read.parquet(wh.quarantine_path(name)).where(F.col("day").isin(parts)).drop("day")
+
+
 # ---- RAW to STAGING ---------------------------------------------------------------------------
 
 
@@ -96,9 +123,8 @@ def load_raw_days(wh: Warehouse, raw: DataFrame, days: Sequence[dt.date], scratc
     report = LoadReport("raw_to_staging")
     report.writes.append(wh.replace_days(TRANSACTIONS, staged.where(F.col("part") == "tx").select("tx.*"), days))
     report.writes.append(wh.replace_days(CURRENCIES, staged.where(F.col("part") == "rate").select("rate.*"), days))
-    report.rejects = write_quarantine(
-        wh, "raw_load_rejects", staged.where(F.col("part") == "reject").select("id", "object_type", "reason"), run_label(days)
-    )
+    rejects = staged.where(F.col("part") == "reject").select("id", "object_type", "reason", "day")
+    report.rejects = write_day_rejects(wh, "raw_load_rejects", rejects, days)
     return report.log()
 
 
@@ -139,6 +165,14 @@ class CsvLoad:
     report: LoadReport
 
 
+def report_missing_shards(arrived: set[int], shards: Sequence[int] = csv_lines.EXPECTED_SHARDS) -> list[int]:
+    """Expected shards that did not arrive, also logged as a warning."""
+    missing = [s for s in shards if s not in arrived]
+    if missing:
+        log.warning("transaction shards missing: %s", missing)
+    return missing
+
+
 def load_csv_days(
     wh: Warehouse,
     lines: DataFrame,
@@ -150,16 +184,13 @@ def load_csv_days(
     days = sorted({as_date(d) for d in days})
     typed = materialize(csv_lines.typed_transaction_lines(lines, days, shards), f"{scratch}/csv_lines")
     arrived = csv_lines.arrived_shards(lines, shards)
-    missing = [s for s in shards if s not in arrived]
-    if missing:
-        log.warning("transaction shards missing: %s", missing)
+    missing = report_missing_shards(arrived, shards)
     report = LoadReport("csv_transactions")
     report.writes.append(wh.replace_days(TRANSACTIONS, csv_lines.loaded_transactions(typed), days))
-    label = run_label(days)
-    report.rejects = write_quarantine(wh, "csv_transaction_rejects", csv_lines.transaction_rejects(typed), label)
+    report.rejects = write_day_rejects(wh, "csv_transaction_rejects", csv_lines.transaction_rejects(typed), days)
     report.counts["missing_shards"] = len(missing)
     shard_rows = csv_lines.shard_report(arrived, typed, shards)
-    return CsvLoad(read_quarantine(wh, "csv_transaction_rejects", label), shard_rows, report.log())
+    return CsvLoad(read_day_rejects(wh, "csv_transaction_rejects", days), shard_rows, report.log())
 
 
 # ---- STAGING to mart --------------------------------------------------------------------------

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from paymart.functions.json import read_envelope, record_field, with_parsed
 from paymart.functions.typing import text_day, utc_day
 from paymart.plans import daily
-from paymart.schemas import TRANSACTION_KIND
+from paymart.operators.metrics import timestamp_days
+from paymart.schemas import TARGET_CURRENCY, TRANSACTION_KIND
 from paymart.streaming import jobs
 from paymart.warehouse import Warehouse, as_date, days_between
 
@@ -24,8 +25,13 @@ from paymart.warehouse import Warehouse, as_date, days_between
 def main_path(
     wh: Warehouse, records: DataFrame, start: str, end: str, work: str, trigger: jobs.Trigger = jobs.RUN_TO_END
 ) -> DataFrame:
-    """Land the topic in RAW, rebuild every day of the range in STAGING, then the mart."""
+    """Land the topic in RAW, rebuild every day of the range in STAGING, then the mart.
+
+    Messages that do not land are kept with their reason in the quarantine table ``dropped_messages``.
+    """
     raw_path = wh.path("raw/messages")
+    dropped = wh.quarantine_path("dropped_messages")
+    jobs.run_to_end(jobs.start_dropped_audit(records, dropped, f"{work}/checkpoints/dropped", trigger))
     jobs.run_to_end(jobs.start_landing(records, raw_path, f"{work}/checkpoints/landing", trigger))
     days = days_between(start, end)
     raw = jobs.read_landed(wh.spark, raw_path, days)
@@ -85,9 +91,8 @@ def run_daily_cycle(
     ]
     spark = wh.spark
     report = spark.createDataFrame(loaded, REPORT_DDL)
-    label = daily.run_label(days)
     for stage, name, rejects in (
-        ("raw_to_staging", "raw_load_rejects", daily.read_quarantine(wh, "raw_load_rejects", label)),
+        ("raw_to_staging", "raw_load_rejects", daily.read_day_rejects(wh, "raw_load_rejects", days)),
         ("csv_rates_merge", "rate_file_rejects", merge.rejects),
         ("csv_transactions", "csv_transaction_rejects", csv.rejects),
     ):
@@ -135,3 +140,25 @@ def refresh_late_days(wh: Warehouse, raw: DataFrame, start: str, end: str, work:
     daily.load_raw_days(wh, raw, days, f"{work}/scratch/raw")
     daily.refresh_mart_days(wh, wh.transactions(), wh.currencies(), days)
     return list(days)
+
+
+def refresh_late_rates(
+    wh: Warehouse, tx: DataFrame, rate_lines: DataFrame, start: str, end: str, work: str
+) -> DataFrame | None:
+    """Merge the rate file, then refresh the mart of every day of the range that gained a target rate.
+
+    Returns the refreshed mart rows with their turnover before, or None when no day gained a rate.
+    Only the gained days, at most those of the range, reach the driver.
+    """
+    added = daily.merge_rate_file(wh, rate_lines, f"{work}/scratch/rates").added
+    gained = added.where((F.col("currency_code_with") == TARGET_CURRENCY) & timestamp_days(F.col("date_update"), start, end))
+    days = sorted(row["day"] for row in gained.select(F.col("date_update").cast("date").alias("day")).distinct().collect())
+    if not days:
+        return None
+    before = wh.read_days(daily.GLOBAL_METRICS, days).select(
+        F.col("date_update").alias("day"), F.col("currency_from").alias("currency"), F.col("amount_total").alias("previous_amount_total")
+    )
+    before = daily.materialize(before, f"{work}/scratch/previous_mart")
+    daily.refresh_mart_days(wh, tx, wh.currencies(), days)
+    same_group = (F.col("date_update") == F.col("day")) & F.col("currency_from").eqNullSafe(F.col("currency"))
+    return wh.read_days(daily.GLOBAL_METRICS, days).join(before, same_group, "left").drop("day", "currency")

@@ -4,8 +4,8 @@ Each function takes a session and the folder holding the tables (``<folder>/<nam
 ``topic_messages``, ``raw_landing``, ``staging_transactions``, ``staging_currencies``,
 ``transaction_batches_csv``, ``currency_history_csv``), runs the job in a fresh warehouse under
 the session's shared folder and returns the job's result as a DataFrame read back from the
-tables it wrote.  Jobs that update STAGING start from the stored STAGING tables, imported into
-the warehouse layout; the end-to-end paths start from empty STAGING.
+tables it wrote.  Loads that replace days write only those days and return them next to the stored
+rows of other days; jobs that need stored rates start from a copy of them.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.config import run_folder
-from paymart.operators import audits, csv_lines, rates
+from paymart.operators import audits, csv_lines, payments, rates
 from paymart.operators.compare import mart_difference, multiset_difference
 from paymart.operators.metrics import global_metrics_for_days, rate_usage
 from paymart.operators.raw_records import read_raw, validate_history
@@ -77,6 +77,11 @@ class _Run:
         return f"{self.work}/scratch"
 
 
+def _other_days(stored: DataFrame, days) -> DataFrame:
+    """Stored rows of the days that a load leaves as they are."""
+    return stored.where(~F.coalesce(F.col("date_update").cast("date").isin([F.lit(d) for d in days]), F.lit(False)))
+
+
 # ---- mart -------------------------------------------------------------------------------------
 
 
@@ -133,37 +138,67 @@ def mart_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     return audits.mart_exclusions(_given(spark, folder, "staging_transactions"))
 
 
+def latest_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The current state of every stored payment."""
+    return payments.latest_payments(_given(spark, folder, "staging_transactions"))
+
+
+def account_activity(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
+    """What every account sent and received in a range of days."""
+    return payments.account_activity(
+        _given(spark, folder, "staging_transactions"), _given(spark, folder, "staging_currencies"), start, end
+    )
+
+
+def late_rates_refresh(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
+    """Merge the rate file into the stored rates and refresh the mart days that gained a USD rate."""
+    run = _Run(spark, "late_rates_refresh").seeded(spark, folder, tx=False)
+    tx = _given(spark, folder, "staging_transactions")
+    daily.refresh_mart_days(run.wh, tx, run.wh.currencies(), days_between(start, end))
+    lines = _given(spark, folder, "currency_history_csv")
+    refreshed = pipelines.refresh_late_rates(run.wh, tx, lines, start, end, run.work)
+    if refreshed is None:
+        return spark.createDataFrame([], f"{GLOBAL_METRICS.ddl}, previous_amount_total DECIMAL(18,2)")
+    return refreshed
+
+
 # ---- RAW to STAGING ---------------------------------------------------------------------------
 
 
 def _raw_load(spark: SparkSession, folder: str, job: str, days) -> _Run:
-    run = _Run(spark, job).seeded(spark, folder)
+    run = _Run(spark, job).empty()
     daily.load_raw_days(run.wh, _given(spark, folder, "raw_landing"), days, run.scratch)
     return run
 
 
 def raw_to_staging_transactions(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
     """Rebuild one day of STAGING payments from RAW; returns the whole table afterwards."""
-    return _raw_load(spark, folder, "raw_to_staging_transactions", [as_date(day)]).wh.transactions()
+    return raw_to_staging_backfill(spark, folder, day, day)
 
 
 def raw_to_staging_rates(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
     """Rebuild one day of STAGING rates from RAW; returns the whole table afterwards."""
-    return _raw_load(spark, folder, "raw_to_staging_rates", [as_date(day)]).wh.currencies()
+    return raw_rates_backfill(spark, folder, day, day)
 
 
 def raw_load_rejects(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
     """The rejects of the RAW load of one day, from its quarantine table."""
     run = _raw_load(spark, folder, "raw_load_rejects", [as_date(day)])
-    return daily.read_quarantine(run.wh, "raw_load_rejects", day)
+    return daily.read_day_rejects(run.wh, "raw_load_rejects", [day])
 
 
 def raw_to_staging_backfill(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
-    return _raw_load(spark, folder, "raw_to_staging_backfill", days_between(start, end)).wh.transactions()
+    """Rebuild a range of days of STAGING payments from RAW; returns the whole table afterwards."""
+    days = days_between(start, end)
+    loaded = _raw_load(spark, folder, "raw_to_staging_transactions", days).wh.transactions()
+    return _other_days(_given(spark, folder, "staging_transactions"), days).unionByName(loaded)
 
 
 def raw_rates_backfill(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
-    return _raw_load(spark, folder, "raw_rates_backfill", days_between(start, end)).wh.currencies()
+    """Rebuild a range of days of STAGING rates from RAW; returns the whole table afterwards."""
+    days = days_between(start, end)
+    loaded = _raw_load(spark, folder, "raw_to_staging_rates", days).wh.currencies()
+    return _other_days(_given(spark, folder, "staging_currencies"), days).unionByName(loaded)
 
 
 def validate_raw_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +207,7 @@ def validate_raw_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_days_refresh(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
     """Rerun the RAW load and the mart for the days that received late payments."""
-    run = _Run(spark, "late_days_refresh").seeded(spark, folder)
+    run = _Run(spark, "late_days_refresh").empty()
     days = pipelines.refresh_late_days(run.wh, _given(spark, folder, "raw_landing"), start, end, run.work)
     return run.wh.read_days(GLOBAL_METRICS, days) if days else spark.createDataFrame([], GLOBAL_METRICS.ddl)
 
@@ -199,7 +234,11 @@ def csv_new_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_rate_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_lines.rate_rejects(csv_lines.typed_rate_lines(_given(spark, folder, "currency_history_csv")))
+    """Rejected lines of the rate file, from its quarantine table."""
+    wh = _Run(spark, "csv_rate_rejects").wh
+    typed = csv_lines.typed_rate_lines(_given(spark, folder, "currency_history_csv"))
+    daily.write_quarantine(wh, "rate_file_rejects", csv_lines.rate_rejects(typed), "latest")
+    return daily.read_quarantine(wh, "rate_file_rejects", "latest")
 
 
 def ignored_rate_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,15 +247,14 @@ def ignored_rate_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _csv_load(spark: SparkSession, folder: str, job: str, days) -> tuple[_Run, daily.CsvLoad]:
-    run = _Run(spark, job).seeded(spark, folder, rates_=False)
+    run = _Run(spark, job).empty()
     load = daily.load_csv_days(run.wh, _given(spark, folder, "transaction_batches_csv"), days, run.scratch)
     return run, load
 
 
 def csv_transactions_day(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
     """Replace one day of STAGING payments from the shard files; returns the whole table."""
-    run, _ = _csv_load(spark, folder, "csv_transactions_day", [as_date(day)])
-    return run.wh.transactions()
+    return csv_transactions_backfill(spark, folder, day, day)
 
 
 def csv_transaction_rejects(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
@@ -230,12 +268,17 @@ def csv_shard_report(spark: SparkSession, folder: str, day: str = DAY) -> DataFr
 
 
 def csv_transactions_backfill(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
-    run, _ = _csv_load(spark, folder, "csv_transactions_backfill", days_between(start, end))
-    return run.wh.transactions()
+    """Replace a range of days of STAGING payments from the shard files; returns the whole table."""
+    days = days_between(start, end)
+    run, _ = _csv_load(spark, folder, "csv_transactions", days)
+    return _other_days(_given(spark, folder, "staging_transactions"), days).unionByName(run.wh.transactions())
 
 
 def validate_transaction_batches(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_lines.validate_transaction_lines(_given(spark, folder, "transaction_batches_csv"))
+    """Lines that no daily load would write; expected shards that are missing are logged."""
+    lines = _given(spark, folder, "transaction_batches_csv")
+    daily.report_missing_shards(csv_lines.arrived_shards(lines))
+    return csv_lines.validate_transaction_lines(lines)
 
 
 # ---- streams ----------------------------------------------------------------------------------
@@ -323,7 +366,7 @@ def csv_path_mart(spark: SparkSession, folder: str, start: str = RANGE[0], end:
 
 
 def daily_cycle_mart(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
-    run = _Run(spark, "daily_cycle_mart").seeded(spark, folder)
+    run = _Run(spark, "daily_cycle_mart").seeded(spark, folder, tx=False)
     return pipelines.daily_cycle(
         run.wh,
         _given(spark, folder, "raw_landing"),
@@ -336,7 +379,7 @@ def daily_cycle_mart(spark: SparkSession, folder: str, day: str = DAY) -> DataFr
 
 def daily_cycle_report(spark: SparkSession, folder: str, day: str = DAY) -> DataFrame:
     """Rows written per stage and table, and rejects per reason, of one scheduled day."""
-    run = _Run(spark, "daily_cycle_report").seeded(spark, folder)
+    run = _Run(spark, "daily_cycle_report").seeded(spark, folder, tx=False)
     _, report = pipelines.run_daily_cycle(
         run.wh,
         _given(spark, folder, "raw_landing"),

@@ -192,8 +192,8 @@ class Warehouse:
 
         Rows of other days in ``df`` are not written; other days of the table are untouched.
         One day is a static overwrite of its partition.  Several days are written by one
-        dynamic-overwrite job; then requested days without new rows, and rows that other loads
-        left in requested days, are cleared.  For several days ``df`` is evaluated twice (once
+        dynamic-overwrite job, except days that get no rows or hold rows of other loads: each of
+        those is overwritten whole.  For several days ``df`` is evaluated twice (once
         to count rows per day), so callers pass a materialized or small frame.
         """
         days = sorted({as_date(d) for d in days})
@@ -207,10 +207,14 @@ class Warehouse:
             return WriteReport(layout.name, self.rows_per_day(layout, days))
         found = {row[0]: int(row[1]) for row in stored.groupBy(layout.day_column).count().collect()}
         rows = {d: found.get(d, 0) for d in days}
-        if any(rows.values()):
-            writer = write_clustered(stored, layout)
+        mixed = self._days_of_other_loads(layout, days, load_id) if layout.split_by_load else set()
+        whole = [d for d in days if d in mixed or not rows[d]]
+        rest = [F.lit(d) for d in days if d not in whole]
+        if rest:
+            writer = write_clustered(stored.where(day_col.isin(*rest)), layout)
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(layout))
-        self._clear_leftovers(layout, rows, load_id)
+        for day in whole:
+            self._overwrite_day(layout, stored.where(day_col == F.lit(day)), day)
         return WriteReport(layout.name, rows)
 
     def rows_per_day(self, layout: TableLayout, days: Sequence[dt.date]) -> dict[dt.date, int]:
@@ -236,27 +240,11 @@ class Warehouse:
             sorted_body = body.coalesce(1).sortWithinPartitions(*[k for k in layout.sort_keys if k in body.columns])
             _static(sorted_body.write).parquet(part)
 
-    def _clear_leftovers(self, layout: TableLayout, rows: dict[dt.date, int], load_id: str) -> None:
-        empty = self.spark.createDataFrame([], _stored_ddl(layout))
-        for day, n in rows.items():
-            if n == 0:
-                self._overwrite_day(layout, empty, day)
-        if not layout.split_by_load:
-            return
-        written = [d for d, n in rows.items() if n > 0]
-        if not written:
-            return
+    def _days_of_other_loads(self, layout: TableLayout, days: Sequence[dt.date], load_id: str) -> set[dt.date]:
         stored = self.spark.read.schema(_stored_ddl(layout)).parquet(self.path(layout))
-        others = (
-            stored.where(F.col(layout.day_column).isin(*[F.lit(d) for d in written]))
-            .where(F.col("load_id") != F.lit(load_id))
-            .select(layout.day_column, "load_id")
-            .distinct()
-            .collect()
-        )
-        for day_value, other_load in others:
-            part = f"{self.path(layout)}/{layout.day_column}={day_value.isoformat()}/load_id={other_load}"
-            _static(empty.drop(layout.day_column, "load_id").write).parquet(part)
+        wanted = F.col(layout.day_column).isin(*[F.lit(d) for d in days])
+        found = stored.where(wanted & (F.col("load_id") != F.lit(load_id))).select(layout.day_column).distinct()
+        return {row[0] for row in found.collect()}
 
     def add(self, layout: TableLayout, df: DataFrame, load_id: str = BATCH_LOAD) -> None:
         """Add rows to a table next to the rows it holds; nothing stored is rewritten."""
@@ -265,15 +253,31 @@ class Warehouse:
     def compact_days(self, layout: TableLayout, days: Sequence[dt.date], load_id: str = "compacted") -> WriteReport:
         """Rewrite the given days as one load each, merging the small files of many appends.
 
-        The days' rows are first copied to scratch (a table cannot be overwritten while it is
-        read), then each day is replaced by its copy; no row changes.  Run it for days the
-        stream no longer writes to, as any later epoch would add a new load next to it.
+        The days' rows are first copied aside (a table cannot be overwritten while it is read) and
+        the days recorded; then each day is replaced by its copy and the record cleared.  A run
+        after an interrupted one finishes that first, so no row is lost or doubled; repeat an
+        interrupted run before anything else writes to its days.  Run it for days the stream no
+        longer writes to, as any later epoch would add a new load next to it.
         """
         days = sorted({as_date(d) for d in days})
-        copy = f"{self.scratch_path('compact')}/rows"
-        _static(self.read_days(layout, days).write).parquet(copy)
-        rows = self.spark.read.schema(self.read(layout).schema).parquet(copy)
-        return self.replace_days(layout, rows, days, load_id)
+        copy = f"{self.root}/_compaction/{layout.name}"
+        self._finish_compaction(layout, copy, load_id)
+        _static(self.read_days(layout, days).write).parquet(f"{copy}/rows")
+        recorded = self.spark.createDataFrame([(d,) for d in days], "day DATE").coalesce(1)
+        _static(recorded.write).parquet(f"{copy}/days")
+        return self._finish_compaction(layout, copy, load_id)
+
+    def _finish_compaction(self, layout: TableLayout, copy: str, load_id: str) -> WriteReport:
+        """Replace the recorded days by their copy, if there are any."""
+        none = self.spark.createDataFrame([], "day DATE")
+        none.write.mode("ignore").parquet(f"{copy}/days")
+        days = [row["day"] for row in self.spark.read.schema(none.schema).parquet(f"{copy}/days").collect()]
+        if not days:
+            return WriteReport(layout.name, {})
+        rows = self.spark.read.schema(self.read(layout).schema).parquet(f"{copy}/rows")
+        report = self.replace_days(layout, rows, days, load_id)
+        _static(none.write).parquet(f"{copy}/days")
+        return report
 
     def append(self, layout: TableLayout, df: DataFrame, load_id: str) -> None:
         """Write ``df`` as load ``load_id``; writing the same load again replaces it, adding nothing."""

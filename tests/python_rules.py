@@ -36,13 +36,20 @@ def sq_to_dq(t):
         i+=1
     return "".join(out)
 
+class Written(float):
+    """A JSON number with a fraction that remembers its text."""
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
 def loads(t, strict):
     if t is None: return None
     try:
-        v=json.loads(t, parse_constant=lambda x: (_ for _ in ()).throw(ValueError()) if strict else float(x))
+        v=json.loads(t, parse_float=Written, parse_constant=lambda x: (_ for _ in ()).throw(ValueError()) if strict else float(x))
     except Exception:
         if strict: return None
-        try: v=json.loads(sq_to_dq(t))
+        try: v=json.loads(sq_to_dq(t), parse_float=Written)
         except Exception: return None
     return v if isinstance(v, dict) else None
 
@@ -52,7 +59,7 @@ def as_text(v):
     if isinstance(v, bool): return "true" if v else "false"
     if isinstance(v, str): return v
     if isinstance(v, (int,)): return str(v)
-    if isinstance(v, float): return repr(v)
+    if isinstance(v, float): return float.__repr__(v)
     return json.dumps(v, separators=(",",":"))
 
 INT_RE=re.compile(r"^\s*[+-]?\d+\s*$")
@@ -471,6 +478,42 @@ def expected_results(t):
         m = collections.Counter(main_tx()[0])
         d = collections.Counter(t for t in direct()[0] if t[9] is not None and R0 <= t[9] <= R1)
         return [k + (m[k], d[k]) for k in set(m) | set(d) if m[k] != d[k]]
+    def latest():
+        states, out = collections.defaultdict(list), []
+        for r in stx:
+            if r["operation_id"] is None: out.append(tx_tuple(r))
+            else: states[r["operation_id"]].append(r)
+        for rows in states.values():
+            last = max((r["transaction_dt"] for r in rows if r["transaction_dt"] is not None), default=None)
+            out += {tx_tuple(r) for r in rows if r["transaction_dt"] == last}
+        return out
+    E["latest_payments"] = (latest, None)
+    def activity():
+        rates = collections.defaultdict(list)
+        for c in scur:
+            if c["currency_code_with"] == 420 and c["date_update"] is not None:
+                rates[c["currency_code"], c["date_update"].date()].append(c["currency_with_div"])
+        accounts = {}
+        for r in stx:
+            if r["date_update"] not in RANGE or r["status"] != "done": continue
+            if (r["account_number_from"] or 0) <= 0 or (r["account_number_to"] or 0) <= 0: continue
+            pairs = (r["currency_code"] is not None and rates.get((r["currency_code"], r["date_update"]))) or [None]
+            for at, side in ((0, "account_number_from"), (2, "account_number_to")):
+                a = accounts.setdefault(r[side], [None, 0, None, 0, set()])
+                a[4].add(r["date_update"])
+                for rate in pairs:
+                    if r["amount"] is not None: a[at] = (a[at] or Decimal(0)) + r["amount"] * (Decimal(1) if rate is None else rate)
+                    a[at + 1] += r["operation_id"] is not None
+        cents = lambda x: None if x is None else x.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        return [(k, cents(a[0]), a[1], cents(a[2]), a[3], len(a[4])) for k, a in accounts.items()]
+    E["account_activity"] = (activity, None)
+    def late_rates():
+        merged, added, _, _ = rate_file(scur)
+        days = {a[1].date() for a in added if a[3] == 420 and R0 <= a[1].date() <= R1}
+        tx = [tx_tuple(r) for r in stx]
+        before = {r[:2]: r[2] for r in mart(tx, [rate_tuple(r) for r in scur], RANGE)}
+        return [r + (before[r[:2]],) for r in mart(tx, merged, days)]
+    E["late_rates_refresh"] = (late_rates, None)
     E["path_agreement"] = (path_agreement, None)
     def late_refresh():
         days = set()

@@ -46,6 +46,9 @@ NAMES = [
     "path_agreement",
     "late_days_refresh",
     "mart_path_comparison",
+    "latest_payments",
+    "account_activity",
+    "late_rates_refresh",
 ]
 
 

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
 from paymart.plans import daily
 from paymart.schemas import CURRENCIES_DDL, TRANSACTIONS_DDL
 from paymart.sources.tables import RATE_LINES_DDL, TRANSACTION_LINES_DDL
@@ -53,7 +55,7 @@ def test_raw_load_replaces_one_day_and_reruns_identically(spark, work):
     assert report.rejects == 1 and report.writes[0].rows_per_day == {D20: 2}
     daily.load_raw_days(wh, raw, [D20], f"{work}/s2")
     assert sorted(ops(wh.transactions()), key=str) == sorted(expected, key=str)
-    assert [r["reason"] for r in daily.read_quarantine(wh, "raw_load_rejects", "2022-10-20").collect()] == ["amount"]
+    assert [r["reason"] for r in daily.read_day_rejects(wh, "raw_load_rejects", ["2022-10-20"]).collect()] == ["amount"]
 
 
 def test_a_day_without_input_is_emptied(spark, work):
@@ -155,6 +157,38 @@ def test_compaction_merges_loads_without_changing_rows(spark, work):
     assert loads == {"compacted"}
 
 
+def test_an_interrupted_compaction_is_finished_by_the_next(spark, work, monkeypatch):
+    wh = seed(spark, work)
+    for epoch in range(3):
+        rows = spark.createDataFrame([stored_tx(f"s{epoch}", D20), stored_tx(f"t{epoch}", D21)], TRANSACTIONS_DDL)
+        wh.append(TRANSACTIONS, rows, f"direct-{epoch}")
+    before = sorted(ops(wh.transactions()), key=str)
+    overwrite = wh._overwrite_day
+
+    def stop_at_second_day(layout, df, day):
+        if day == D21:
+            raise RuntimeError("stopped")
+        overwrite(layout, df, day)
+
+    monkeypatch.setattr(wh, "_overwrite_day", stop_at_second_day)
+    with pytest.raises(RuntimeError):
+        wh.compact_days(TRANSACTIONS, [D20, D21])
+    monkeypatch.undo()
+    wh.compact_days(TRANSACTIONS, [D20, D21])
+    assert sorted(ops(wh.transactions()), key=str) == before
+
+
+def test_a_rerun_of_one_day_leaves_each_reject_once(spark, work):
+    wh = seed(spark, work)
+    raw = raw_rows(spark, [payment("a" * 40, "2022-10-20 08:00:00"), payment("b" * 40, "2022-10-21 08:00:00"), "no json"])
+    daily.load_raw_days(wh, raw, [D20, D21], f"{work}/s1")
+    daily.load_raw_days(wh, raw, [D20], f"{work}/s2")
+    reasons = [r["reason"] for r in daily.read_day_rejects(wh, "raw_load_rejects", [D20, D21]).collect()]
+    assert sorted(reasons) == ["invalid_json", "operation_id", "operation_id"]
+    daily.load_raw_days(wh, raw_rows(spark, []), [D20, D21], f"{work}/s3")
+    assert daily.read_day_rejects(wh, "raw_load_rejects", [D20, D21]).count() == 0
+
+
 def test_day_replacement_ignores_a_dynamic_session_mode(spark, work):
     wh = seed(spark, work)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

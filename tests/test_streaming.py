@@ -120,7 +120,7 @@ def test_daily_load_from_routed_raw_equals_load_from_all_raw(spark, work):
         daily.load_raw_days(wh, raw, day, f"{work}/s_{name}")
         tx = sorted(r["operation_id"] for r in wh.transactions().collect())
         rates = wh.currencies().count()
-        rejects = sorted(r["reason"] for r in daily.read_quarantine(wh, "raw_load_rejects", "2022-10-20").collect())
+        rejects = sorted(r["reason"] for r in daily.read_day_rejects(wh, "raw_load_rejects", ["2022-10-20"]).collect())
         results.append((tx, rates, rejects))
     assert results[0] == results[1] == (["a", "flat"], 1, ["amount", "bad_payload", "invalid_json"])
     assert jobs.read_landed(spark, raw_path, day).count() < jobs.read_landed(spark, raw_path).count()
