@@ -101,33 +101,25 @@ def record_is_readable(envelope: Column) -> Column:
     return envelope["is_json"] & (~envelope["has_payload"] | envelope["payload_is_object"])
 
 
-# A JSON number read into a text leaf comes back in Java's notation for doubles, which uses
-# an exponent below 1e-3 and from 1e7 up (e.g. 1.46E-4); producers write such numbers in the
-# shortest plain form below 1e16 and as e.g. 1.5e-05 below 1e-4.
-_JAVA_EXPONENT = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+# Everything up to a number that is no part of a string, and the number.  Each match goes on where the
+# one before ended, so digits inside strings are never taken for numbers.
+_NEXT_NUMBER = (
+    r"""(?s)\G((?:"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+'|[^"'0-9\-])*+)(-?[0-9][0-9.eE+\-]*+)"""
+)
+_NUMBER = r"^-?[0-9][0-9.]*(E-?[0-9]+)?$"
 
 
-def number_text(text: Column) -> Column:
-    """Literal text of a JSON number leaf, undoing the exponent notation of the reader.
+def written_payload(text: Column) -> Column:
+    """The payload fields of a message with all numbers exactly as written, read leniently.
 
-    Text that is not in the reader's exponent notation is returned unchanged.
+    The JSON reader turns numbers into its own notation (``1.50`` into ``1.5``), so they are quoted first.
     """
-    sign = F.regexp_extract(text, _JAVA_EXPONENT, 1)
-    head = F.regexp_extract(text, _JAVA_EXPONENT, 2)
-    tail = F.regexp_replace(F.regexp_extract(text, _JAVA_EXPONENT, 3), "0+$", "")
-    exponent = F.regexp_extract(text, _JAVA_EXPONENT, 4).cast("int")
-    plain = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    mantissa = F.when(tail == "", head).otherwise(F.concat(head, F.lit("."), tail))
-    power = F.concat(
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exponent).cast("string"), 2, "0")
-    )
-    scientific = F.concat(sign, mantissa, F.lit("e"), power)
-    return (
-        F.when(~text.rlike(_JAVA_EXPONENT), text)
-        .when((exponent >= -4) & (exponent < 16), plain)
-        .otherwise(scientific)
-    )
+    return F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), NESTED_SCHEMA, _options(False))["payload"]
+
+
+def as_written(text: Column, written: Column) -> Column:
+    """A leaf read as text, with the spelling of :func:`written_payload` if it is a number."""
+    return F.when(text.rlike(_NUMBER), written).otherwise(text)
 
 
 def decode_value(value: Column) -> Column:

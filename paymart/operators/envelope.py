@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.json import decode_value, number_text, read_envelope, record_field, strict_reading, with_parsed
+from paymart.functions.json import (
+    as_written,
+    decode_value,
+    read_envelope,
+    record_field,
+    strict_reading,
+    with_parsed,
+    written_payload,
+)
 from paymart.functions.typing import reject_reason, text_day, typed_field, utc_day
 from paymart.operators.raw_records import load_route
 from paymart.schemas import (
@@ -18,7 +26,6 @@ from paymart.schemas import (
     MESSAGE_KINDS,
     PAYLOAD_FIELDS,
     RATE_FIELDS,
-    TEXT_LIMITS,
     TRANSACTION_FIELDS,
     TRANSACTION_KIND,
 )
@@ -77,20 +84,16 @@ def envelope_view(parsed: DataFrame) -> DataFrame:
     """Every record flattened to its type and the twelve payload fields as text."""
     env = F.col("env")
     is_json = env["is_json"]
-    return parsed.select(
+    return with_parsed(parsed, written_payload(F.col("text")), "written").select(
         *POSITION,
         "timestamp",
         is_json.alias("is_json"),
         env["object_type"].alias("object_type"),
         F.when(is_json, env["has_payload"]).alias("has_payload"),
-        *[_as_written(name, env["payload"][name]).alias(name) for name in PAYLOAD_FIELDS],
+        *[as_written(env["payload"][name], F.col("written")[name]).alias(name) for name in PAYLOAD_FIELDS],
     )
 
 
-def _as_written(name: str, text: F.Column) -> F.Column:
-    return text if name in TEXT_LIMITS or name in ("transaction_dt", "date_update") else number_text(text)
-
-
 def record_kinds(parsed: DataFrame) -> DataFrame:
     """The message kind of each record: exact top-level type, NULL when there is none."""
     return parsed.select(F.col("env.object_type").alias("object_type"))

@@ -71,6 +71,12 @@ def load_route(envelope: Column) -> Column:
     )
 
 
+def business_day(envelope: Column) -> Column:
+    """The only day whose load could select a landed message, from its strict envelope reading; else NULL."""
+    route = load_route(envelope)
+    return F.when(~route.isin(ALWAYS_ROUTE, NEVER_ROUTE), route).cast("date")
+
+
 def routes_for_days(days: Iterable[dt.date]) -> list[str]:
     """The RAW splits a load of the given days has to read."""
     return [ALWAYS_ROUTE, *[d.isoformat() for d in days]]

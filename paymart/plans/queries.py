@@ -19,7 +19,8 @@ from paymart.operators.compare import mart_difference, multiset_difference
 from paymart.operators.metrics import global_metrics_for_days, rate_usage
 from paymart.operators.raw_records import read_raw, validate_history
 from paymart.plans import daily, pipelines
-from paymart.schemas import CURRENCY_COLUMNS, TRANSACTION_COLUMNS
+from paymart.plans.compaction import compact_raw
+from paymart.schemas import CURRENCY_COLUMNS, CURRENCY_KIND, TRANSACTION_COLUMNS, TRANSACTION_KIND
 from paymart.sources import tables
 from paymart.sources.topic import stored_stream
 from paymart.streaming import jobs
@@ -29,6 +30,8 @@ DAY = "2022-10-20"
 RANGE = ("2022-10-01", "2022-10-31")
 #: Topic files that one micro-batch takes; a drained stream takes all files in several batches.
 FILES_PER_BATCH = 500
+#: Setting for how many progress reports a stream keeps; a report over all batches needs every one.
+KEPT_REPORTS = "spark.sql.streaming.numRecentProgressUpdates"
 
 
 def _given(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -205,6 +208,12 @@ def validate_raw_history(spark: SparkSession, folder: str) -> DataFrame:
     return validate_history(read_raw(_given(spark, folder, "raw_landing")))
 
 
+def raw_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all landed messages into a table split by business day; returns that table."""
+    work = run_folder(spark, "raw_compaction")
+    return compact_raw(_given(spark, folder, "raw_landing"), f"{work}/raw_by_day", f"{work}/scratch")
+
+
 def late_days_refresh(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
     """Rerun the RAW load and the mart for the days that received late payments."""
     run = _Run(spark, "late_days_refresh").empty()
@@ -292,6 +301,36 @@ def stream_to_raw(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_landed(spark, raw_path)
 
 
+def stream_restart_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the whole topic, restart the stream, and compare the rows it reports with those stored."""
+    work = run_folder(spark, "stream_restart_report")
+    raw_path = f"{work}/warehouse/raw/messages"
+
+    def run() -> list[dict]:
+        query = jobs.start_landing(_topic(spark, folder), raw_path, f"{work}/checkpoints/landing", jobs.RUN_TO_END)
+        return jobs.landed_per_batch(jobs.run_to_end(query))
+
+    kept = spark.conf.get(KEPT_REPORTS)
+    spark.conf.set(KEPT_REPORTS, "100000")
+    try:
+        first, again = run(), run()
+    finally:
+        spark.conf.set(KEPT_REPORTS, kept)
+    rows = [
+        (kind, [batch[name] for batch in first + again], len(again))
+        for kind, name in ((TRANSACTION_KIND, "transactions"), (CURRENCY_KIND, "currencies"))
+    ]
+    reported = spark.createDataFrame(rows, "object_type string, batch_rows array<bigint>, restart_batches bigint")
+    stored = jobs.read_landed(spark, raw_path).groupBy("object_type").agg(F.count(F.lit(1)).alias("stored_rows"))
+    return reported.join(stored, "object_type", "left").select(
+        "object_type",
+        "batch_rows",
+        F.aggregate("batch_rows", F.lit(0).cast("bigint"), lambda total, rows: total + rows).alias("reported_rows"),
+        F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"),
+        "restart_batches",
+    )
+
+
 def _direct(spark: SparkSession, folder: str, job: str) -> _Run:
     run = _Run(spark, job).empty()
     jobs.run_to_end(jobs.start_direct_load(_topic(spark, folder), run.wh, f"{run.work}/checkpoints/direct", jobs.RUN_TO_END))

@@ -76,12 +76,16 @@ def start_landing(records: DataFrame, raw_path: str, checkpoint: str, trigger: T
 
 
 def landed_per_batch(query: StreamingQuery) -> list[dict]:
-    """Rows landed per kind in each recent micro-batch, from the query's observed metrics."""
+    """Rows landed per kind in each recent micro-batch, from the query's observed metrics.
+
+    Progress reports without a write come from an idle query and are no batches.
+    """
     out = []
     for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("landed_per_kind")
-        if metrics is not None:
-            out.append({"batch": progress.batchId, "transactions": metrics["transactions"], "currencies": metrics["currencies"]})
+        if "addBatch" in progress.durationMs:
+            metrics = progress.observedMetrics.get("landed_per_kind")
+            counts = {name: metrics[name] if metrics else 0 for name in ("transactions", "currencies")}
+            out.append({"batch": progress.batchId, **counts})
     return out
 
 

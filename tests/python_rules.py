@@ -59,6 +59,7 @@ def as_text(v):
     if isinstance(v, bool): return "true" if v else "false"
     if isinstance(v, str): return v
     if isinstance(v, (int,)): return str(v)
+    if isinstance(v, Written): return v.text
     if isinstance(v, float): return float.__repr__(v)
     return json.dumps(v, separators=(",",":"))
 
@@ -514,6 +515,19 @@ def expected_results(t):
         before = {r[:2]: r[2] for r in mart(tx, [rate_tuple(r) for r in scur], RANGE)}
         return [r + (before[r[:2]],) for r in mart(tx, merged, days)]
     E["late_rates_refresh"] = (late_rates, None)
+    def compacted():
+        out = []
+        for r in raw:
+            e, day = r["senv"], None
+            if e and e["rec"] and e["type"] in ("TRANSACTION", "CURRENCY"):
+                day = valid_day(e["rec"]["transaction_dt" if e["type"] == "TRANSACTION" else "date_update"])
+            out.append((r["id"], r["raw_json"], r["object_type"], r["loaded_at"], day))
+        return out
+    E["raw_compaction"] = (compacted, None)
+    def restart():
+        n = collections.Counter(row[2] for row in landed())
+        return [(kind, n[kind], n[kind], 0) for kind in ("TRANSACTION", "CURRENCY")]
+    E["stream_restart_report"] = (restart, lambda row: (row["object_type"], row["reported_rows"], row["stored_rows"], row["restart_batches"]))
     E["path_agreement"] = (path_agreement, None)
     def late_refresh():
         days = set()

@@ -49,6 +49,8 @@ NAMES = [
     "latest_payments",
     "account_activity",
     "late_rates_refresh",
+    "raw_compaction",
+    "stream_restart_report",
 ]
 
 
