@@ -68,14 +68,15 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             F.col("total").alias("more"),
             F.col("depth").alias("deeper"),
         )
-        longer = now.join(above, ["conv_id", "up"], "left").select(
+        # Messages whose branch is followed up to its root take no further part, but others may look them up.
+        longer = now.where("up IS NOT NULL").join(above, ["conv_id", "up"], "left").select(
             "conv_id",
             "message_id",
             F.col("further").alias("up"),
             (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("depth") + F.coalesce("deeper", F.lit(0))).alias("depth"),
         )
-        jumps.append(stored(longer, "reply-links"))
+        jumps.append(stored(longer.unionByName(now.where("up IS NULL")), "reply-links"))
 
     ends = jumps[-1].where("up IS NULL")
     answered = jumps[0].where("up IS NOT NULL").select("conv_id", F.col("up").alias("message_id")).distinct()
