@@ -1,14 +1,17 @@
 """Tell the language of documents with string kernels.
 
 Two texts are alike by the share of n-grams of three to five bytes that both hold (blended spectrum
-kernel on presence).  The kernel between a document and some landmark texts, whitened (Nyström), gives
-its coordinates; kernel ridge regression learns one value for each language.  All of this is linear in the presence of
-n-grams, so documents are scored in batches by one matrix product.
+kernel on presence).  Every language brings its own commonest n-grams, so one with few labelled documents keeps
+what sets it apart.  The kernel between a document and some landmark texts, whitened (Nyström), gives its coordinates;
+kernel ridge regression learns one value for each language.  All of this is linear in the presence of n-grams, so a
+document is scored by adding up the values of those it holds.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +27,7 @@ UNKNOWN = "und"
 PER_LANGUAGE, MOST_DOCUMENTS, SAMPLE_CHARS = 300, 3000, 4000
 LANDMARKS = 400
 GRAMS = (3, 4, 5)
+#: N-grams known of each language.
 MOST_GRAMS = 20_000
 RIDGE = 1e-2
 
@@ -44,50 +48,73 @@ def grams(text: str) -> np.ndarray:
     return np.concatenate(out)
 
 
+def packed(text: str) -> bytes:
+    """Which n-gram hashes a text holds, as compressed bits; their size is bounded for any text."""
+    there = np.zeros(1 << _BITS, bool)
+    there[grams(text)] = True
+    return zlib.compress(np.packbits(there).tobytes(), 1)
+
+
+def unpacked(bits: bytes) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(zlib.decompress(bits), np.uint8))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
-    place: np.ndarray  # column of each n-gram hash, or -1
+    place: np.ndarray  # row of each n-gram hash in values, or -1
     values: np.ndarray  # n-grams by languages
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language of each text, and its value from 0 to 1."""
-        there = presence(texts, self.place, len(self.values))
-        found = there @ self.values
+        found = np.zeros((len(texts), len(self.languages)), np.float32)
+        for row, text in zip(found, texts, strict=True):
+            there = np.zeros(len(self.values) + 1, bool)
+            there[self.place[grams(text)]] = True  # -1 is the spare last one
+            known = np.flatnonzero(there[:-1])
+            row[:] = self.values[known].sum(0) / np.sqrt(max(len(known), 1))
         best = found.argmax(1)
         return best, np.clip(found[np.arange(len(texts)), best], 0, 1)
 
 
-def presence(texts: list[str], place: np.ndarray, count: int) -> np.ndarray:
-    """One row of length 1 per text, even over the known n-grams it holds."""
-    there = np.zeros((len(texts), count + 1), np.float32)
-    for row, text in zip(there, texts, strict=True):
-        row[place[grams(text)]] = 1  # -1 is the spare last column
-    there = there[:, :count]
-    return there / np.sqrt(np.maximum(there.sum(1, keepdims=True), 1))
+def known_grams(held: list[bytes], languages: list[str]) -> np.ndarray:
+    """The hashes of the ``MOST_GRAMS`` n-grams of each language that most of its texts hold."""
+    known = np.zeros(1 << _BITS, bool)
+    for name in set(languages):
+        counts = np.zeros(1 << _BITS, np.int32)
+        for bits, language in zip(held, languages, strict=True):
+            if language == name:
+                counts += unpacked(bits)
+        common = np.argsort(-counts, kind="stable")[:MOST_GRAMS]
+        known[common[counts[common] > 0]] = True
+    return np.flatnonzero(known)
 
 
-def train(texts: list[str], languages: list[str]) -> LanguageModel:
-    """Fit the kernel machine to texts in a fixed order; the first of each language are landmarks."""
-    counts = np.zeros(1 << _BITS, np.int32)
-    for text in texts:
-        counts[np.unique(grams(text))] += 1
-    common = np.argsort(-counts, kind="stable")[:MOST_GRAMS]
-    common = common[counts[common] > 0]
+def train(held: list[bytes], languages: list[str]) -> LanguageModel:
+    """Fit the kernel machine to packed texts in a fixed order; the first of each language are landmarks."""
+    known = known_grams(held, languages)
     place = np.full(1 << _BITS, -1, np.int32)
-    place[common] = np.arange(len(common))
-    there = presence(texts, place, len(common))
+    place[known] = np.arange(len(known))
+    there = np.stack([np.packbits(unpacked(bits)[known]) for bits in held])
+
+    def parts(rows: np.ndarray) -> Iterator[np.ndarray]:
+        for start in range(0, there.shape[1], 1024):
+            yield np.unpackbits(rows[:, start : start + 1024], axis=1).astype(np.float32)
+
     names = sorted(set(languages))
     rank = pd.Series(languages).groupby(languages).cumcount().to_numpy()
-    marks = there[np.argsort(rank, kind="stable")[:LANDMARKS]]
-    size, axes = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+    marks = np.argsort(rank, kind="stable")[:LANDMARKS]
+    length = np.sqrt(np.maximum(sum(part.sum(1) for part in parts(there)), 1))
+    kernel = sum(part @ part[marks].T for part in parts(there)).astype(np.float64) / np.outer(length, length[marks])
+    size, axes = np.linalg.eigh(kernel[marks])
     useful = size > 1e-6 * size.max()
     whiten = axes[:, useful] / np.sqrt(size[useful])
-    spread = marks.T @ whiten.astype(np.float32)
-    coordinates = (there @ spread).astype(np.float64)
+    coordinates = kernel @ whiten
     wanted = np.array([[name == language for name in names] for language in languages], float)
     inner = coordinates.T @ coordinates + RIDGE * np.eye(coordinates.shape[1])
-    return LanguageModel(names, place, spread @ np.linalg.solve(inner, coordinates.T @ wanted).astype(np.float32))
+    of_marks = whiten @ np.linalg.solve(inner, coordinates.T @ wanted) / length[marks, None]
+    values = np.concatenate([part.T @ of_marks.astype(np.float32) for part in parts(there[marks])])
+    return LanguageModel(names, place, values[: len(known)])
 
 
 def fit(docs: DataFrame) -> LanguageModel | None:
@@ -101,8 +128,14 @@ def fit(docs: DataFrame) -> LanguageModel | None:
     ids = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PER_LANGUAGE)
     ids = ids.orderBy("rank", "lang").limit(MOST_DOCUMENTS).select("doc_id", "lang").distinct()
     texts = known.join(F.broadcast(ids), ["doc_id", "lang"]).groupBy("doc_id", "lang")
-    rows = texts.agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text")).orderBy(F.xxhash64("doc_id"), "lang").collect()
-    return train([row["text"] for row in rows], [row["lang"] for row in rows]) if rows else None
+    texts = texts.agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+
+    @F.pandas_udf("binary")
+    def pack(texts: pd.Series) -> pd.Series:
+        return texts.map(packed)
+
+    rows = texts.select("doc_id", "lang", pack("text").alias("held")).orderBy(F.xxhash64("doc_id"), "lang").collect()
+    return train([bytes(row["held"]) for row in rows], [row["lang"] for row in rows]) if rows else None
 
 
 def predicted(text: Column, model: LanguageModel | None) -> Column:

@@ -155,3 +155,16 @@ def test_languages_are_told_apart(spark):
     assert held_out_accuracy([row for row in rows if row["doc_id"] < 120], langs) > 0.95
     assert {row["predicted"] for row in rows if row["doc_id"] >= 120} == {"und"}
     assert language.fit(docs.limit(0)) is None
+
+
+def test_a_language_with_few_labelled_documents_keeps_its_own_grams(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_GRAMS", 1000)
+    rng = random.Random(4)
+    letters = {"aa": "abcdefgh", "bb": "abcdefgh", "cc": "abcdefgh", "rare": "qrstuvwx"}
+    syllables = {name: ["".join(rng.choices(own, k=3)) for _ in range(60)] for name, own in letters.items()}
+    langs = ["aa", "bb", "cc"] * 60 + ["rare"] * 15
+    docs = docs_of(spark, [sentence(rng, syllables[name], 60) for name in langs], langs)
+    new = docs_of(spark, [sentence(rng, syllables[name], 30) for name in ["rare", "aa"] * 20])
+    found = new.select("doc_id", language.predicted(new["text"], language.fit(docs))["lang"].alias("lang")).collect()
+    right = sum(row["lang"] == ("rare", "aa")[row["doc_id"] % 2] for row in found)
+    assert right >= 38
