@@ -91,3 +91,17 @@ def test_nearest_vectors_against_all_distances(spark):
     assert hits >= 0.9 * 120
     assert neighbours.nearest(table.where("vec_id < 4"), F.col("vec_id") == 0).count() == 3
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_vectors_of_sparse_regions_find_their_neighbours(spark):
+    rng = np.random.RandomState(1)
+    vectors = rng.randn(4000, 16)
+    vectors[::5] *= 2
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 100 == 0).collect()
+    hits = 0
+    for query in range(0, 4000, 100):
+        distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        hits += len({r["vec_id"] for r in found if r["query_id"] == query} & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 400
