@@ -28,6 +28,11 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)(/?turn)", "<$1$2")
 
 
+def _keyed() -> Column:
+    """The conversation as a key for joins, which match its null as well."""
+    return F.struct("conv_id")
+
+
 def replies(turns: DataFrame) -> DataFrame:
     """Conversations given as ``conv_id, turn, role, text``, as trees of one branch.
 
@@ -45,8 +50,10 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
     Takes ``conv_id, message_id, parent_id, score``; returns ``conv_id, leaf_id, rank, message_id, depth``
     with depth 1 at the root.  Branches rank by their mean score, then by the leaf's id.  A reply to a message that
-    does not exist is a root.  Messages that reply to each other in a circle have no root and no branch.
+    does not exist is a root.  Messages that reply to each other in a circle have no root and no branch.  Messages
+    without a ``conv_id`` form one tree, as those of any other value do.
     """
+    messages = messages.withColumn("conv_id", _keyed())
     known = messages.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("there"))
     links = (
         messages.select("conv_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("total"))
@@ -94,21 +101,22 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             "conv_id", "leaf_id", "rank", F.col("up").alias("message_id"), (F.col("depth") - 2**power).alias("depth")
         )
         path = stored(path.unionByName(reached), "reply-paths")
-    return path
+    return path.withColumn("conv_id", F.col("conv_id.conv_id"))
 
 
 def formatted(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """One training text per chosen branch: ``conv_id, leaf_id, rank, formatted, loss_spans``.
 
     ``loss_spans`` are the start and length, in characters of ``formatted``, of the texts of the learned
-    role.  Null roles and texts are empty.
+    role.  Null roles and texts are empty.  Messages without a ``conv_id`` belong together.
     """
     role, text = (escaped(F.coalesce(F.col(name), F.lit(""))) for name in ("role", "text"))
-    texts = messages.select("conv_id", "message_id", role.alias("role"), text.alias("text"))
+    texts = messages.select(_keyed().alias("conv_id"), "message_id", role.alias("role"), text.alias("text"))
     turn = F.concat(F.lit(OPEN), "role", F.lit(MIDDLE), "text", F.lit(CLOSE))
     along = Window.partitionBy("conv_id", "leaf_id", "rank").orderBy("depth")
     placed = (
         branches(messages, per_tree)
+        .withColumn("conv_id", _keyed())
         .join(texts, ["conv_id", "message_id"])
         .withColumn("turn", turn)
         .withColumn("end", F.sum(F.char_length("turn")).over(along))
@@ -121,7 +129,7 @@ def formatted(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         ).alias("turns")
     )
     return turns.select(
-        "conv_id",
+        "conv_id.conv_id",
         "leaf_id",
         "rank",
         F.array_join("turns.turn", "").alias("formatted"),

@@ -105,3 +105,12 @@ def test_vectors_of_sparse_regions_find_their_neighbours(spark):
         distance[query] = np.inf
         hits += len({r["vec_id"] for r in found if r["query_id"] == query} & set(np.argsort(distance)[:10].tolist()))
     assert hits >= 0.9 * 400
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Turns made up for this test.
+    rows = [(None, 1, "user", "q"), (None, 2, "assistant", "a"), (None, 3, "user", "more"), (5, 1, "user", "other")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = chat.formatted(chat.replies(turns)).select("conv_id", chat.read_turns(F.col("formatted")).alias("turns")).collect()
+    texts = {row["conv_id"]: [turn["text"] for turn in row["turns"]] for row in found}
+    assert len(found) == 2 and texts == {None: ["q", "a", "more"], 5: ["other"]}
