@@ -213,5 +213,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def only_good(docs: DataFrame, labels: DataFrame, threshold: float = GOOD) -> DataFrame:
-    """The documents that score ``threshold`` or more, with their own columns."""
-    return docs.where(score(docs["text"], fit(docs, labels)) >= threshold)
+    """The documents that score ``threshold`` or more, with their own columns.
+
+    Telling good from poor takes labelled documents of both kinds; without them all documents stay.
+    """
+    network = fit(docs, labels)
+    return docs if isinstance(network, float) else docs.where(score(docs["text"], network) >= threshold)

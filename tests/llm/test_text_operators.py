@@ -168,3 +168,10 @@ def test_a_language_with_few_labelled_documents_keeps_its_own_grams(spark, monke
     found = new.select("doc_id", language.predicted(new["text"], language.fit(docs))["lang"].alias("lang")).collect()
     right = sum(row["lang"] == ("rare", "aa")[row["doc_id"] % 2] for row in found)
     assert right >= 38
+
+
+def test_all_documents_stay_if_quality_cannot_be_learned(spark):
+    docs = docs_of(spark, ["one text", "another text", None])
+    labels = spark.createDataFrame([(i, 0) for i in range(3)], "doc_id bigint, quality int")
+    assert quality.only_good(docs, labels.limit(0)).count() == 3
+    assert quality.only_good(docs, labels).count() == 3
