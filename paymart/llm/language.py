@@ -23,8 +23,8 @@ from paymart.llm.frames import fold
 
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
-#: Documents learned from for each language and altogether, and characters of each.
-PER_LANGUAGE, MOST_DOCUMENTS, SAMPLE_CHARS = 300, 3000, 4000
+#: Documents learned from for each language and altogether.
+PER_LANGUAGE, MOST_DOCUMENTS = 300, 3000
 LANDMARKS = 400
 GRAMS = (3, 4, 5)
 #: N-grams known of each language.
@@ -120,15 +120,16 @@ def train(held: list[bytes], languages: list[str]) -> LanguageModel:
 def fit(docs: DataFrame) -> LanguageModel | None:
     """Learn from documents whose ``lang`` is known, outside the held-out fold.
 
-    At most ``PER_LANGUAGE`` for each language and ``MOST_DOCUMENTS`` altogether, chosen by a hash of their id, and
-    of each the first ``SAMPLE_CHARS`` characters.  Without any, there is no model.
+    At most ``PER_LANGUAGE`` for each language and ``MOST_DOCUMENTS`` altogether, chosen by a hash of their id.
+    Their whole texts are read in tasks; only the n-grams they hold come to the machine that starts the job.  Without
+    any, there is no model.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (fold("doc_id", FOLDS) != HELD_OUT))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = known.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PER_LANGUAGE)
     ids = ids.orderBy("rank", "lang").limit(MOST_DOCUMENTS).select("doc_id", "lang").distinct()
     texts = known.join(F.broadcast(ids), ["doc_id", "lang"]).groupBy("doc_id", "lang")
-    texts = texts.agg(F.min(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
+    texts = texts.agg(F.min("text").alias("text"))
 
     @F.pandas_udf("binary")
     def pack(texts: pd.Series) -> pd.Series:

@@ -175,3 +175,14 @@ def test_all_documents_stay_if_quality_cannot_be_learned(spark):
     labels = spark.createDataFrame([(i, 0) for i in range(3)], "doc_id bigint, quality int")
     assert quality.only_good(docs, labels.limit(0)).count() == 3
     assert quality.only_good(docs, labels).count() == 3
+
+
+def test_languages_are_learned_behind_a_long_shared_opening(spark):
+    rng = random.Random(5)
+    syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ver"]}
+    opening = sentence(rng, ["pre", "fo", "xi"], 1200)
+    langs = ["aa", "bb"] * 30
+    docs = docs_of(spark, [f"{opening} {sentence(rng, syllables[name], 200)}" for name in langs], langs)
+    new = docs_of(spark, [sentence(rng, syllables[name], 20) for name in langs])
+    found = new.select("doc_id", language.predicted(new["text"], language.fit(docs))["lang"].alias("lang")).collect()
+    assert len(opening) > 4000 and all(row["lang"] == langs[row["doc_id"]] for row in found)
