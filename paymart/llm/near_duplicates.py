@@ -284,6 +284,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
     only themselves.  Rows that repeat an id are documents of their own.  A component without any id has a null
     ``component_id``.
     """
+    return _rooted(docs, words).drop("root")
+
+
+def _rooted(docs: DataFrame, words: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with the ``root`` of their component, null for documents without words."""
     signed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signature(F.col("text"), words).alias("s"))
     rows = stored(signed.select("doc_id", "text_hash", "s.*"), "signatures")
     classes = (
@@ -295,14 +300,21 @@ def near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
     roots = stored(similar_classes(docs, classes, words), "similar-classes")
     named = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(least, "root").select("node", "component_id")
+    found = named.join(least, "root").select("node", "component_id", "root")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(found, "node", "left").select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
+    return rows.join(found, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", component.alias("component_id"), "root"
+    )
 
 
 def without_near_duplicates(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """The document with the least id of each component, with its own columns; of repeated rows one."""
-    kept = near_duplicates(docs, words).where("doc_id <=> component_id").select("doc_id", "text_hash").distinct()
+    """The document with the least id of each component, with its own columns; of repeated rows one.
+
+    Among equal ids the least hash of the text decides; a document without an id stays only if its component has none.
+    """
+    alone = F.when(F.col("root").isNull(), F.struct("doc_id", "text_hash")).alias("alone")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash")).alias("least")
+    kept = _rooted(docs, words).groupBy("root", alone).agg(least).select("least.doc_id", "least.text_hash")
     text_hash = F.xxhash64(docs["text"])
     same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (text_hash == kept["text_hash"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -186,3 +186,10 @@ def test_languages_are_learned_behind_a_long_shared_opening(spark):
     new = docs_of(spark, [sentence(rng, syllables[name], 20) for name in langs])
     found = new.select("doc_id", language.predicted(new["text"], language.fit(docs))["lang"].alias("lang")).collect()
     assert len(opening) > 4000 and all(row["lang"] == langs[row["doc_id"]] for row in found)
+
+
+def test_near_copies_that_share_an_id_or_have_none_leave_one(spark):
+    texts = ["a b c d e f", "A b c d e f", "a  b c d e f", "g h i j k l", "G h i j k l", "m n o p q r"]
+    docs = spark.createDataFrame(list(zip([7, 7, None, None, None, 7], texts, strict=True)), "doc_id bigint, text string")
+    kept = near_duplicates.without_near_duplicates(docs).collect()
+    assert sorted((row["doc_id"] or 0, row["text"].lower()) for row in kept) == [(0, texts[3]), (7, texts[0]), (7, texts[5])]
