@@ -53,16 +53,17 @@ def word_offsets(text: str) -> list[tuple[int, int]]:
 class Matcher:
     """One automaton over the windows of all benchmark items.
 
-    An item of fewer than ``window`` words is one window; an item without words has none.
+    An item of fewer than ``window`` words is one window; an item without words has none.  Windows of an item
+    without an id are found, but name no item.
     """
 
-    def __init__(self, items: Iterable[tuple[str, str]], window: int = WINDOW) -> None:
+    def __init__(self, items: Iterable[tuple[str | None, str]], window: int = WINDOW) -> None:
         self.letters: dict[bytes, str] = {}
         owners: dict[str, set[str]] = defaultdict(set)
         for item_id, text in items:
             line = "".join(self._letter(word) for word in words(text))
             for start in range(max(1, len(line) - window + 1) if line else 0):
-                owners[line[start : start + window]].add(item_id)
+                owners[line[start : start + window]].update([] if item_id is None else [item_id])
         self.automaton = ahocorasick.Automaton()
         for pattern, ids in owners.items():
             self.automaton.add_word(pattern, (len(pattern), tuple(sorted(ids))))
@@ -105,11 +106,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
     The struct holds ``n_words``, ``n_hit`` (words inside any occurrence of a window),
     ``items`` (sorted ids of the items found) and ``spans`` (offsets in the original text).  A null or
-    empty text has no words; null items and items without words are never found; items that repeat
-    count once.  The benchmark goes to every executor and may hold at most
+    empty text has no words; items without a text or words are never found; items that repeat
+    count once.  Passages of items without an id count as hits, but are not in ``items``.  The benchmark goes to every executor and may hold at most
     ``MAX_BENCHMARK_CHARS`` characters.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna()
+    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_CHARS:
         raise ValueError(f"the benchmark has {size} characters; at most {MAX_BENCHMARK_CHARS} fit into one automaton")

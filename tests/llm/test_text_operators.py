@@ -193,3 +193,11 @@ def test_near_copies_that_share_an_id_or_have_none_leave_one(spark):
     docs = spark.createDataFrame(list(zip([7, 7, None, None, None, 7], texts, strict=True)), "doc_id bigint, text string")
     kept = near_duplicates.without_near_duplicates(docs).collect()
     assert sorted((row["doc_id"] or 0, row["text"].lower()) for row in kept) == [(0, texts[3]), (7, texts[0]), (7, texts[5])]
+
+
+def test_passages_of_benchmark_items_without_an_id_are_found(spark):
+    docs = docs_of(spark, ["some short item here", "nothing"])
+    bench = spark.createDataFrame([(None, "short item"), (2, "item here")], "item_id bigint, text string")
+    rows = {row["doc_id"]: row for row in decontamination.contamination_report(docs, bench).collect()}
+    assert (rows[0]["n_hit"], rows[0]["items"], rows[0]["contaminated"]) == (3, ["2"], True)
+    assert [row["doc_id"] for row in decontamination.without_contaminated(docs, bench).collect()] == [1]
