@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from paymart.config import run_folder
 from paymart.llm import (
+    alignment,
     chat,
+    clustering,
     decontamination,
+    exact_duplicates,
     language,
     near_duplicates,
     neighbours,
@@ -23,6 +26,7 @@ from paymart.llm import (
 from paymart.llm.frames import table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +118,25 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that each document belongs to; the one with the least id is kept."""
+    return exact_duplicates.exact_duplicates(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding after ten rounds with eight centroids, in exact integer arithmetic."""
+    return clustering.cluster_report(table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its pairs are in the corpus.
+
+    Both tokenizer files lie in the folder that ``TOKENIZER_DIR`` names.
+    """
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL_FILE, TOKENIZER_FILE))
+    return alignment.token_alignment(table(spark, folder, "documents"), *paths)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format all conversations (``conv_id, turn, role, text``) and digest what is read back.
 
