@@ -33,43 +33,57 @@ def _options(strict: bool) -> dict[str, str]:
     }
 
 
-def read_envelope(text: Column, *, strict: bool) -> Column:
-    """Parse message text into one struct describing the envelope.
+def with_envelope(df: DataFrame, text: Column, *, strict: bool) -> DataFrame:
+    """``df`` with one more column ``env`` that describes the envelope of a message text.
 
     Fields: ``is_json`` (a complete JSON object), ``object_type`` (top-level type as exact
     text), ``has_payload`` (a top-level ``payload`` key exists, whatever its value),
     ``payload_is_object``, ``payload`` (the twelve payload fields as text, NULL unless the
     payload is an object) and ``top`` (the same twelve fields read from the top level, for
     flat messages).  Numbers keep their literal text and JSON null reads as NULL.
+
+    Each of the four readings of the text is an expression of its own in a generator, so it runs once for
+    every row: later filters and projections only take fields from what it returned.
     """
     opts = _options(strict)
-    top = F.from_json(text, TOP_LEVEL_SCHEMA, opts)
-    nested = F.from_json(text, NESTED_SCHEMA, opts)
-    is_json = text.isNotNull() & top[CORRUPT].isNull() & is_one_value(text)
-    has_payload = F.coalesce(F.array_contains(F.json_object_keys(text), "payload"), F.lit(False))
-    payload = nested["payload"]
-    return F.struct(
+    readings = {
+        "top": F.from_json(text, TOP_LEVEL_SCHEMA, opts),
+        "nested": F.from_json(text, NESTED_SCHEMA, opts),
+        "keyed": F.array_contains(F.json_object_keys(text), "payload"),
+        "complete": is_one_value(text, strict=strict),
+    }
+    read = with_parsed(df, F.struct(*[value.alias(name) for name, value in readings.items()]), "env")
+    top, payload = F.col("env.top"), F.col("env.nested.payload")
+    is_json = F.coalesce(top[CORRUPT].isNull() & F.col("env.complete"), F.lit(False))
+    env = F.struct(
         is_json.alias("is_json"),
         F.when(is_json, top["object_type"]).alias("object_type"),
-        (is_json & has_payload).alias("has_payload"),
+        (is_json & F.coalesce("env.keyed", F.lit(False))).alias("has_payload"),
         (is_json & payload.isNotNull()).alias("payload_is_object"),
         F.when(is_json, payload).alias("payload"),
         F.when(is_json, F.struct(*[top[name].alias(name) for name in PAYLOAD_FIELDS])).alias("top"),
     )
+    return read.withColumn("env", env)
 
 
-def is_one_value(text: Column) -> Column:
-    """The text is neither blank nor goes on after its first JSON value, which the parser would ignore."""
-    known = F.regexp_replace(text, r"\bNaN\b|[+-]?\bInfinity\b", "0")  # which only the lenient reading accepts
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), known, F.lit("]"))) == 1, F.lit(False))
+def is_one_value(text: Column, *, strict: bool) -> Column:
+    """The text is not blank, and nothing follows its first JSON value, which the parser would ignore.
+
+    The text's own hash is put behind it in an array.  It comes back as the second element only if the text is
+    exactly one value: no text can close the array early and still hold its own hash.
+    """
+    mark = F.xxhash64(text).cast("string")
+    # Only the lenient reading accepts NaN and Infinity, which this function does not know.
+    known = text if strict else F.regexp_replace(text, r"\bNaN\b|[+-]?\bInfinity\b", "0")
+    second = F.get_json_object(F.concat(F.lit("["), known, F.lit(","), mark, F.lit("]")), "$[1]")
+    return F.coalesce(second == mark, F.lit(False))
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """``df`` with one more column holding ``parsed``, evaluated exactly once per row.
+    """``df`` with one more column holding ``parsed``, which later steps never evaluate again.
 
     The column is produced by a generator over a one-element array, so the optimizer cannot
-    copy the expression into filters placed after it (which would parse each text again in
-    every filter and projection that reads a field).
+    copy the expression into filters placed after it.  What ``parsed`` itself holds twice is evaluated twice.
     """
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
@@ -77,7 +91,7 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 def is_strict_json(text: Column) -> Column:
     """The text is a standard JSON object: double quotes only, no NaN or Infinity."""
     parsed = F.from_json(text, TOP_LEVEL_SCHEMA, _options(True))
-    return text.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(text)
+    return text.isNotNull() & parsed[CORRUPT].isNull() & is_one_value(text, strict=True)
 
 
 def strict_reading(text: Column, lenient: Column) -> Column:

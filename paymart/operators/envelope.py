@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from paymart.functions.json import (
     as_written,
     decode_value,
-    read_envelope,
     record_field,
     strict_reading,
+    with_envelope,
     with_parsed,
     written_payload,
 )
@@ -36,7 +36,7 @@ POSITION = ("topic", "partition", "offset")
 def parse_records(records: DataFrame) -> DataFrame:
     """Records with their decoded text and the lenient envelope reading (column ``env``)."""
     decoded = records.select(*POSITION, "timestamp", decode_value(F.col("value")).alias("text"))
-    return with_parsed(decoded, read_envelope(F.col("text"), strict=False), "env")
+    return with_envelope(decoded, F.col("text"), strict=False)
 
 
 def _lands() -> F.Column:

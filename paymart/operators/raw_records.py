@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.json import read_envelope, record_field, record_is_readable, with_parsed
+from paymart.functions.json import record_field, record_is_readable, with_envelope, with_parsed
 from paymart.functions.typing import day_text, reject_reason, text_day, typed_field
 from paymart.schemas import CURRENCY_KIND, MESSAGE_KINDS, PAYLOAD_FIELDS, RATE_FIELDS, TRANSACTION_FIELDS, TRANSACTION_KIND
 
@@ -29,9 +29,10 @@ def read_raw(raw: DataFrame) -> DataFrame:
     Columns: ``id``, stored ``object_type``, ``kind`` (JSON type when the text is valid),
     ``invalid_json``, ``bad_payload``, ``readable`` and ``rec`` (the twelve record fields).
     """
-    parsed = with_parsed(raw.select("id", "object_type", "raw_json"), read_envelope(F.col("raw_json"), strict=True), "env")
+    parsed = with_envelope(raw.select("id", "object_type", "raw_json"), F.col("raw_json"), strict=True)
     e = F.col("env")
-    return parsed.select(
+    record = F.struct(*[record_field(e, name).alias(name) for name in PAYLOAD_FIELDS])
+    return with_parsed(parsed, record, "rec").select(
         "id",
         "object_type",
         e["object_type"].alias("kind"),
@@ -40,7 +41,7 @@ def read_raw(raw: DataFrame) -> DataFrame:
             "bad_payload"
         ),
         record_is_readable(e).alias("readable"),
-        F.struct(*[record_field(e, name).alias(name) for name in PAYLOAD_FIELDS]).alias("rec"),
+        "rec",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.functions.json import read_envelope, with_parsed
+from paymart.functions.json import with_envelope
 from paymart.operators.raw_records import business_day
 from paymart.plans.daily import materialize
 
@@ -24,8 +24,8 @@ def compact_raw(landed: DataFrame, path: str, scratch: str) -> DataFrame:
     schema = ", ".join(f"{name} {landed.schema[name].dataType.simpleString()}" for name in COLUMNS) + ", business_day date"
     stored = _stored(spark, path, schema)
     fresh = landed.select(*COLUMNS).join(stored.select("id"), "id", "left_anti")
-    parsed = with_parsed(fresh, business_day(read_envelope(F.col("raw_json"), strict=True)), "business_day")
-    fresh = materialize(parsed.select(*COLUMNS, "business_day"), f"{scratch}/fresh")
+    day = business_day(F.col("env")).alias("business_day")
+    fresh = materialize(with_envelope(fresh, F.col("raw_json"), strict=True).select(*COLUMNS, day), f"{scratch}/fresh")
     days = fresh.select(F.col("business_day").alias("gaining")).distinct()
     older = stored.join(days, F.col("business_day").eqNullSafe(F.col("gaining")), "left_semi")
     # The days are read in full before the write replaces them.

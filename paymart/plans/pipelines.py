@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.json import read_envelope, record_field, with_parsed
+from paymart.functions.json import record_field, with_envelope
 from paymart.functions.typing import text_day, utc_day
 from paymart.plans import daily
 from paymart.operators.metrics import timestamp_days
@@ -115,7 +115,7 @@ def late_landed_days(raw: DataFrame, start: str, end: str) -> DataFrame:
     A landed row counts when its text is strict JSON of type TRANSACTION and its record's
     ``transaction_dt`` text begins with the day.
     """
-    parsed = with_parsed(raw.select("raw_json", "loaded_at"), read_envelope(F.col("raw_json"), strict=True), "env")
+    parsed = with_envelope(raw.select("raw_json", "loaded_at"), F.col("raw_json"), strict=True)
     e = F.col("env")
     readable = e["is_json"] & (~e["has_payload"] | e["payload_is_object"])
     business = text_day(record_field(e, "transaction_dt"))

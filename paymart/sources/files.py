@@ -7,13 +7,15 @@ the same line tables that the loaders take: shard and line number, then the text
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from paymart.functions.json import with_parsed
 from paymart.operators.csv_lines import EXPECTED_SHARDS
 from paymart.schemas import RATE_FIELDS, TRANSACTION_FIELDS
 
@@ -23,50 +25,80 @@ SHARD_FILE = "transactions_batch_{shard}.csv"
 RATE_FILE = "currencies_history.csv"
 
 
-def _csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return (
-        spark.read.option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", "")
-        .option("encoding", "UTF-8")
-        .csv(list(paths))
-    )
-
-
-def _text_columns(df: DataFrame, names: Sequence[str]) -> list:
-    """Columns by header name; a column missing from a file reads as empty text."""
-    present = set(df.columns)
-    return [
-        (F.coalesce(F.col(n), F.lit("")) if n in present else F.lit("")).alias(n) for n in names
-    ]
-
-
-def _line_numbers(df: DataFrame) -> DataFrame:
-    """Number every row by its line in its file; the header is line 1.
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of some files with their number, and the quotes that stand before each.
 
-    The files stay splittable: rows of one file split arrive in file order within one scan
-    task, so each row's position in its split comes from the scan's row id, and the rows of
-    earlier splits of the same file are added from a per-split count.  Only the per-split
-    counts (one row per split) are windowed; no file is gathered into a single task.
+    Returns ``file, line_no, line, quotes`` (odd where a value is open after the line) and ``before`` (odd lines
+    earlier in the file).  The files stay splittable: lines of a split arrive in file order within one task, so
+    their place follows from the scan's row id, and one row for each split carries what earlier splits hold.
     """
     low_bits = (1 << 33) - 1
-    tagged = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits)).alias("_row"),
+    text = spark.read.option("lineSep", "\n").text(list(paths))
+    line = F.col("value")
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(low_bits)).alias("row"),
+        line.alias("line"),
+        ((F.length(line) - F.length(F.replace(line, F.lit('"')))) % 2).alias("quotes"),
     )
-    splits = tagged.groupBy("_file", "_block").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first")
+    splits = lines.groupBy("file", "block").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("row").alias("first"), F.sum("quotes").alias("odd")
     )
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    numbered = tagged.join(splits, ["_file", "_block"])
-    line_no = F.col("_before") + (F.col("_row") - F.col("_first")) + F.lit(2)
-    return numbered.withColumn("line_no", line_no.cast("bigint"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("file")
+    splits = splits.select(
+        "file",
+        "block",
+        "first",
+        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
+        F.coalesce(F.sum("odd").over(earlier), F.lit(0)).alias("odd_before"),
+        (F.sum("odd").over(whole) > 0).alias("broken"),
+    )
+    found = lines.join(splits, ["file", "block"])
+    number = (F.col("lines_before") + F.col("row") - F.col("first") + 1).cast("bigint").alias("line_no")
+    # Only files with a line break inside a value need their lines in order.
+    plain = found.where("NOT broken").select("file", number, "line", "quotes", F.lit(0).cast("bigint").alias("before"))
+    along = Window.partitionBy("file", "block").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("odd_before") + F.coalesce(F.sum("quotes").over(along), F.lit(0))
+    return plain.unionByName(found.where("broken").select("file", number, "line", "quotes", before.alias("before")))
+
+
+def csv_records(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The records of CSV files, one for each path, as ``file, line_no`` and the wanted ``columns`` as text.
+
+    Columns bind by the header of their own file; one that a file lacks is empty.  Values keep commas, doubled
+    quotes, line breaks and spaces as written.  ``line_no`` is the line on which a record begins; the header is line 1.
+    Empty lines are no records.  A quote that is never closed makes one record of the rest of its file.
+    """
+    lines = _numbered_lines(spark, paths)
+    inside = F.col("before") % 2 == 1
+    whole = lines.where(~inside & (F.col("quotes") == 0)).select("file", "line_no", F.col("line").alias("record"))
+    # Odd lines open and close values in turn, so half their number tells which record a line belongs to.
+    parts = lines.where(inside | (F.col("quotes") == 1)).groupBy("file", F.floor(F.col("before") / 2).alias("value"))
+    joined = parts.agg(F.min("line_no").alias("line_no"), F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    records = whole.unionByName(joined.select("file", "line_no", F.array_join("parts.line", "\n").alias("record")))
+    records = records.withColumn("record", F.regexp_replace("record", "\r$", "")).where("record != ''")
+    names = dict(filter(None, (_header(spark, path) for path in paths)))
+    width = max(map(len, names.values()), default=1)
+    options = {"quote": '"', "escape": '"', "emptyValue": "", "lineSep": "\n", "multiLine": "true", "maxCharsPerColumn": "-1"}
+    fields = F.from_csv("record", ", ".join(f"c{i} STRING" for i in range(width)), options)
+    read = with_parsed(records.where("line_no > 1"), fields, "fields")
+
+    def value(name: str) -> Column:
+        own = F.lit(None)
+        for file, header in names.items():
+            if name in header:
+                own = F.when(F.col("file") == file, F.col("fields")[f"c{header.index(name)}"]).otherwise(own)
+        return F.coalesce(own, F.lit("")).alias(name)
+
+    return read.select("file", "line_no", *map(value, columns))
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, list[str]] | None:
+    """The address of a file and the column names in its first line, or None if it is empty."""
+    first = spark.read.option("lineSep", "\n").text(path).select("_metadata.file_path", "value").head()
+    return first and (first[0], next(csv.reader([first[1].removeprefix("\ufeff").rstrip("\r")]), []))
 
 
 def existing_shard_paths(
@@ -93,8 +125,7 @@ def existing_shard_paths(
 
 def rate_history_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the rate history file."""
-    raw = _line_numbers(_csv(spark, [path]))
-    return raw.select("line_no", *_text_columns(raw, RATE_FIELDS))
+    return csv_records(spark, [path], RATE_FIELDS).drop("file")
 
 
 def transaction_shard_lines(
@@ -102,18 +133,10 @@ def transaction_shard_lines(
 ) -> DataFrame:
     """Lines of the shard files that exist, each tagged with its shard number.
 
-    Files are read one header group at a time, so a shard whose columns come in another order
-    still binds by name.  Callers list the files that arrived; missing shards are reported by
-    the load's shard report.
+    Callers list the files that arrived; missing shards are reported by the load's shard report.
     """
-    frames = []
-    for path in existing_paths:
-        df = _line_numbers(_csv(spark, [path]))
-        shard = F.regexp_extract(F.col("_file"), r"transactions_batch_(\d+)\.csv$", 1).cast("int")
-        frames.append(df.select(shard.alias("shard"), "line_no", *_text_columns(df, TRANSACTION_FIELDS)))
-    if not frames:
+    if not existing_paths:
         return spark.createDataFrame([], "shard INT, line_no BIGINT, " + ", ".join(f"{n} STRING" for n in TRANSACTION_FIELDS))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.where(F.col("shard").isin(*shards))
+    shard = F.regexp_extract("file", r"transactions_batch_(\d+)\.csv$", 1).cast("int").alias("shard")
+    lines = csv_records(spark, existing_paths, TRANSACTION_FIELDS)
+    return lines.select(shard, "line_no", *TRANSACTION_FIELDS).where(F.col("shard").isin(*shards))

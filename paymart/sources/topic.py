@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart.sources.tables import TOPIC_DDL
 
+#: Records that one micro-batch takes from the topic.
+MAX_OFFSETS = 5_000_000
+
 
 def kafka_options(
     brokers: str,
@@ -19,11 +22,13 @@ def kafka_options(
     password: str | None = None,
     truststore_location: str | None = None,
     truststore_password: str | None = None,
+    max_offsets_per_trigger: int | None = MAX_OFFSETS,
 ) -> dict[str, str]:
     """Options of the Kafka source: SASL_SSL with SCRAM-SHA-512 when credentials are given.
 
     Reading starts at the earliest offset and tolerates offsets that expired; the stream's
-    checkpoint then decides where a restart resumes.
+    checkpoint then decides where a restart resumes.  A micro-batch takes at most
+    ``max_offsets_per_trigger`` records, so the first one does not hold the whole topic; None takes all there are.
     """
     options = {
         "kafka.bootstrap.servers": brokers,
@@ -31,6 +36,8 @@ def kafka_options(
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }
+    if max_offsets_per_trigger is not None:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if username is not None:
         jaas = (
             "org.apache.kafka.common.security.scram.ScramLoginModule required "

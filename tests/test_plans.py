@@ -36,6 +36,9 @@ def test_raw_load_parses_each_row_once(spark, data_dir):
     sections = re.split(r"\n\(\d+\) ", text)
     parsing = [sec.split("\n", 1)[0] for sec in sections[1:] if "from_json(" in sec]
     assert parsing and all(name.startswith("Generate") for name in parsing)
+    # Once for the top level and once for the payload, each in the operator's details and in the tree above them.
+    generators = [sec for sec in sections[1:] if "from_json(" in sec]
+    assert len(generators) == 1 and generators[0].count("from_json(") == 2
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
