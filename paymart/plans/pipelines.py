@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from paymart.functions.json import record_field, with_envelope
 from paymart.functions.typing import text_day, utc_day
-from paymart.plans import daily
 from paymart.operators.metrics import timestamp_days
+from paymart.plans import daily
+from paymart.plans.compaction import compact_raw, of_days
 from paymart.schemas import TARGET_CURRENCY, TRANSACTION_KIND
+from paymart.sources.files import RATE_FILE, existing_shard_paths, rate_history_lines, transaction_shard_lines
 from paymart.streaming import jobs
 from paymart.warehouse import Warehouse, as_date, days_between
 
@@ -59,6 +61,35 @@ def file_path(wh: Warehouse, rate_lines: DataFrame, tx_lines: DataFrame, start:
     return wh.read_days(daily.GLOBAL_METRICS, days)
 
 
+def compacted_path(wh: Warehouse, landed: DataFrame, start: str, end: str, work: str) -> list[dt.date]:
+    """Add what has landed since the last run to the compacted RAW table, then reload and refresh only the days that
+    gained messages; returns those days of the range.
+
+    A day's load reads its own split of RAW and the split without a business day, whose rejects are kept again.
+    """
+    table, fresh = compact_raw(landed, wh.path("raw/by_day"), f"{work}/scratch/compaction")
+    if fresh.isEmpty():
+        return []
+    in_range = fresh.where(F.col("business_day").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    days = sorted(row["business_day"] for row in in_range.select("business_day").distinct().collect())
+    daily.load_raw_days(wh, of_days(table, days), days, f"{work}/scratch/raw")
+    daily.refresh_mart_days(wh, wh.transactions(), wh.currencies(), days)
+    return days
+
+
+def load_dropped_files(wh: Warehouse, files: str, start: str, end: str, work: str) -> daily.CsvLoad:
+    """Load the CSV files of a folder: merge the rate history, then replace every day of the range with the shards' payments.
+
+    Shards that did not arrive are skipped and reported.
+    """
+    rates = rate_history_lines(wh.spark, f"{files}/{RATE_FILE}")
+    daily.merge_rate_file(wh, rates, f"{work}/scratch/rates")
+    found, _ = existing_shard_paths(wh.spark, files)
+    # The load looks at the lines twice; the files are read once.
+    lines = daily.materialize(transaction_shard_lines(wh.spark, found), f"{work}/scratch/shard_lines")
+    return daily.load_csv_days(wh, lines, days_between(start, end), f"{work}/scratch/csv")
+
+
 REPORT_DDL = "stage STRING, table_name STRING, outcome STRING, reason STRING, rows BIGINT"
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.config import run_folder
+from paymart.functions.typing import utc_day
 from paymart.operators import audits, csv_lines, payments, rates
 from paymart.operators.compare import mart_difference, multiset_difference
 from paymart.operators.metrics import global_metrics_for_days, rate_usage
@@ -211,7 +212,25 @@ def validate_raw_history(spark: SparkSession, folder: str) -> DataFrame:
 def raw_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all landed messages into a table split by business day; returns that table."""
     work = run_folder(spark, "raw_compaction")
-    return compact_raw(_given(spark, folder, "raw_landing"), f"{work}/raw_by_day", f"{work}/scratch")
+    return compact_raw(_given(spark, folder, "raw_landing"), f"{work}/raw_by_day", f"{work}/scratch")[0]
+
+
+def compacted_raw_mart(
+    spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1], second_run: str = "2022-10-16"
+) -> DataFrame:
+    """The mart after two runs over the compacted RAW table, and how many of them refreshed each row's day.
+
+    The first run takes what had landed before ``second_run`` (00:00 UTC), the second the rest.
+    """
+    run = _Run(spark, "compacted_raw_mart").empty()
+    landed = _given(spark, folder, "raw_landing")
+    late = utc_day(F.col("loaded_at")) >= F.lit(as_date(second_run))
+    refreshed = [
+        pipelines.compacted_path(run.wh, landed.where(part), start, end, f"{run.work}/run-{number}")
+        for number, part in enumerate((~late, late))
+    ]
+    times = [F.col("date_update").isin([F.lit(day) for day in days]).cast("int") for days in refreshed]
+    return run.wh.read_days(GLOBAL_METRICS, days_between(start, end)).withColumn("refreshes", times[0] + times[1])
 
 
 def late_days_refresh(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
@@ -283,6 +302,14 @@ def csv_transactions_backfill(spark: SparkSession, folder: str, start: str = RAN
     return _other_days(_given(spark, folder, "staging_transactions"), days).unionByName(run.wh.transactions())
 
 
+def dropped_files_load(spark: SparkSession, folder: str, files: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
+    """Load the CSV files in the folder ``files`` into the stored STAGING tables; returns all payments afterwards."""
+    run = _Run(spark, "dropped_files_load").seeded(spark, folder, tx=False)
+    pipelines.load_dropped_files(run.wh, files, start, end, run.work)
+    stored = _other_days(_given(spark, folder, "staging_transactions"), days_between(start, end))
+    return stored.unionByName(run.wh.transactions())
+
+
 def validate_transaction_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that no daily load would write; expected shards that are missing are logged."""
     lines = _given(spark, folder, "transaction_batches_csv")
@@ -450,7 +477,7 @@ def mart_path_comparison(spark: SparkSession, folder: str, start: str = RANGE[0]
 
 
 def cluster_table_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite STAGING payments in the warehouse layout; returns the rewritten table."""
+    """Rewrite STAGING payments split by day and bucketed by operation; returns the rewritten table."""
     run = _Run(spark, "cluster_table_layout")
-    run.wh.import_table(TRANSACTIONS, _given(spark, folder, "staging_transactions"))
-    return run.wh.transactions()
+    table = f"payments_{run.work.rsplit('-', 1)[1]}"
+    return run.wh.save_bucketed(TRANSACTIONS, _given(spark, folder, "staging_transactions"), table)

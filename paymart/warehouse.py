@@ -35,6 +35,8 @@ from paymart.schemas import (
 )
 
 BATCH_LOAD = "batch"
+#: Buckets of a day in a bucketed table.
+BUCKETS = 16
 STREAM_REJECTS_DDL = "topic STRING, partition INT, offset BIGINT, object_type STRING, reason STRING, load_id STRING"
 
 
@@ -158,6 +160,19 @@ class Warehouse:
         writer = write_clustered(_with_layout_columns(df, layout, load_id), layout)
         writer.option("partitionOverwriteMode", "static").parquet(self.path(layout))
 
+    def save_bucketed(self, layout: TableLayout, df: DataFrame, table: str, buckets: int = BUCKETS) -> DataFrame:
+        """Save rows as the catalog table ``table``, split by day and, within a day, into buckets by the first hash key.
+
+        Equal keys lie in the same bucket of every day, and files are sorted by them, so jobs that group or join on
+        the key read the table without a shuffle.  A file holds one bucket of one day.  A key that most rows share, such
+        as NULL, fills one bucket; use ``import_table`` for tables where that matters more than later shuffles.
+        """
+        key = layout.hash_keys[0]
+        rows = df.select(*layout.columns).repartition(buckets, key).sortWithinPartitions(layout.day_column, key)
+        writer = rows.write.partitionBy(layout.day_column).bucketBy(buckets, key).sortBy(key)
+        writer.option("path", self.path(f"{layout.name}_by_{key}")).saveAsTable(table)
+        return self.spark.table(table).select(*layout.columns)
+
     # ---- reading --------------------------------------------------------------------------
 
     def read(self, layout: TableLayout) -> DataFrame:
