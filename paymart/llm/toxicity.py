@@ -39,6 +39,8 @@ LEAST_WEIGHT = 1.5
 #: Documents added to every count, so that a term seen in a few documents by chance weighs little.
 PRIOR = 2
 MOST_TERMS = 50_000
+#: Texts whose terms a task holds at once, and words that it remembers.
+COUNTED_AT_ONCE, REMEMBERED = 200, 100_000
 NEAR = 5
 MARKS = "!?.,;:\"'()[]{}<>|/\\~`^+=-_&%#*$@"
 SECOND_PERSON = frozenset("you your yours u ur du dich dir dein tu te toi vous ton tú ti usted vosotros".split())
@@ -76,7 +78,7 @@ class Lexicon:
     def look_up(self, token: str) -> tuple[float, bool]:
         found = self.known.get(token)
         if found is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > REMEMBERED:
                 self.known.clear()
             word, disguised = letters(token)
             get = self.weights.get
@@ -150,12 +152,13 @@ def _count_terms(sample: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts: Counter = Counter()
-            for text, label, part in zip(batch["text"], batch["label"], batch["part"], strict=True):
-                words = {letters(token)[0] for token in set(text.lower().split())}
-                counts.update((term, part, label) for term in {term for word in words for term in terms(word)})
-            rows = [(term, part, label, n) for (term, part, label), n in counts.items()]
-            yield pd.DataFrame(rows, columns=["term", "part", "label", "n"])
+            for start in range(0, len(batch), COUNTED_AT_ONCE):
+                some, counts = batch.iloc[start : start + COUNTED_AT_ONCE], Counter()
+                for text, label, part in zip(some["text"], some["label"], some["part"], strict=True):
+                    words = {letters(token)[0] for token in set(text.lower().split())}
+                    counts.update((term, part, label) for term in {term for word in words for term in terms(word)})
+                rows = [(term, part, label, n) for (term, part, label), n in counts.items()]
+                yield pd.DataFrame(rows, columns=["term", "part", "label", "n"])
 
     return sample.select("text", "label", "part").mapInPandas(count, "term string, part int, label int, n bigint")
 
