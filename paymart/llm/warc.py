@@ -11,6 +11,7 @@ and checks them against their total length before the chunks are decoded.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -22,6 +23,8 @@ SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
 RECORDS_PER_FILE = 2000
 END = b"\r\n\r\n"
+#: How a compressed file begins.
+GZIP = b"\x1f\x8b"
 
 PARSED = (
     "record_id string, type string, url string, refers_to string, digest string, origin string, "
@@ -104,7 +107,7 @@ def page_records(name: str, url: str | None, payload: bytes, kept: str | None, s
 def write_archives(
     pages: DataFrame, path: str, *, segment_bytes: int = SEGMENT_BYTES, records_per_file: int = RECORDS_PER_FILE
 ) -> None:
-    """Write ``page_id, url, html`` as WARC files under ``path``.
+    """Write ``page_id, url, html`` as compressed WARC files under ``path``.
 
     Null html is an empty payload.  Of the pages with one payload, that with the largest id is stored; rows
     that repeat this id are stored too.  Only digests and ids are grouped, never payloads.
@@ -131,7 +134,7 @@ def write_archives(
     # Records end with two line breaks, which is what this writer puts between its rows.
     written.select(F.col("record").cast("string")).write.option("lineSep", END.decode()).option(
         "maxRecordsPerFile", records_per_file
-    ).text(path)
+    ).option("compression", "gzip").text(path)
 
 
 def parse_archive(data: bytes) -> Iterator[tuple]:
@@ -165,7 +168,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         names = [field.split()[0] for field in PARSED.split(", ")]
         for batch in batches:
             for data in batch["content"]:
-                frame = pd.DataFrame(list(parse_archive(bytes(data))), columns=names)
+                data = bytes(data)
+                if data.startswith(GZIP):
+                    data = gzip.decompress(data)
+                frame = pd.DataFrame(list(parse_archive(data)), columns=names)
                 yield frame.astype({"segment": "Int32", "total": "Int64"})
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(parse, PARSED)
