@@ -45,12 +45,19 @@ def replies(turns: DataFrame) -> DataFrame:
     return numbered.select("conv_id", "message_id", above.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
 
 
+def one_each(messages: DataFrame) -> DataFrame:
+    """Messages without the rows that repeat one; of rows that differ, the first in order of their values stays."""
+    others = [name for name in ("parent_id", "role", "text", "score") if name in messages.columns]
+    found = messages.groupBy("conv_id", "message_id").agg(F.min(F.struct(*others)).alias("first"))
+    return found.select("conv_id", "message_id", "first.*")
+
+
 def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """The ``per_tree`` best paths from a leaf to its root in every tree.
 
     Takes ``conv_id, message_id, parent_id, score``; returns ``conv_id, leaf_id, rank, message_id, depth``
     with depth 1 at the root.  Branches rank by their mean score, then by the leaf's id.  A reply to a message that
-    does not exist is a root.  Messages that reply to each other in a circle have no root and no branch.  Messages
+    does not exist is a root.  A message may come once only; see ``one_each``.  Messages that reply to each other in a circle have no root and no branch.  Messages
     without a ``conv_id`` form one tree, as those of any other value do.
     """
     messages = messages.withColumn("conv_id", _keyed())
@@ -104,12 +111,14 @@ def branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     return path.withColumn("conv_id", F.col("conv_id.conv_id"))
 
 
-def formatted(messages: DataFrame, per_tree: int = 1) -> DataFrame:
+def formatted(messages: DataFrame, per_tree: int = 1, *, distinct: bool = False) -> DataFrame:
     """One training text per chosen branch: ``conv_id, leaf_id, rank, formatted, loss_spans``.
 
     ``loss_spans`` are the start and length, in characters of ``formatted``, of the texts of the learned
-    role.  Null roles and texts are empty.  Messages without a ``conv_id`` belong together.
+    role.  Null roles and texts are empty.  Messages without a ``conv_id`` belong together.  Of rows that
+    repeat a message one counts; with ``distinct`` there are none, which saves looking for them.
     """
+    messages = messages if distinct else one_each(messages)
     role, text = (escaped(F.coalesce(F.col(name), F.lit(""))) for name in ("role", "text"))
     texts = messages.select(_keyed().alias("conv_id"), "message_id", role.alias("role"), text.alias("text"))
     turn = F.concat(F.lit(OPEN), "role", F.lit(MIDDLE), "text", F.lit(CLOSE))

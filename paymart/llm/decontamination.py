@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
+from fractions import Fraction
 
 import ahocorasick
 import numpy as np
@@ -126,8 +127,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def contaminated(hits: Column, least_share: float = LEAST_SHARE) -> Column:
     """Whether the words hit are at least ``least_share`` of the document."""
-    per = round(1 / least_share)
-    return (hits["n_hit"] > 0) & (per * hits["n_hit"] >= hits["n_words"])
+    share = Fraction(str(least_share))
+    return (hits["n_hit"] > 0) & (hits["n_hit"] * share.denominator >= hits["n_words"] * share.numerator)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def labelled_sample(
         taken = known.withColumn("weight", F.lit(1.0))
     # The ids are at most 2 * per_class, whatever the size of the corpus.
     return (
-        docs.where(F.col("text").isNotNull())
+        docs.select("doc_id", "text")
+        .where(F.col("text").isNotNull())
         .join(F.broadcast(taken), "doc_id")
         .groupBy("doc_id", "label", "weight")
         .agg(F.min("text").alias("text"))

@@ -147,7 +147,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         chat.read_turns(F.col("formatted")), lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
     )
     learned = chat.read_learned(F.col("formatted"), F.col("loss_spans"))
-    texts = chat.formatted(chat.replies(turns)).select("conv_id", "formatted", lines.alias("lines"), learned.alias("learned"))
+    texts = chat.formatted(chat.replies(turns), distinct=True).select("conv_id", "formatted", lines.alias("lines"), learned.alias("learned"))
     return texts.select(
         "conv_id",
         F.size("lines").cast("bigint").alias("n_turns"),

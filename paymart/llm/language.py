@@ -9,7 +9,6 @@ document is scored by adding up the values of those it holds.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,7 +31,6 @@ MOST_GRAMS = 20_000
 RIDGE = 1e-2
 
 _BITS = 20
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLDED = np.arange(256, dtype=np.uint32)
 _FOLDED[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
@@ -150,7 +148,7 @@ def predicted(text: Column, model: LanguageModel | None) -> Column:
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        known = [i for i, text in enumerate(texts) if text is not None and _LETTER.search(text)]
+        known = [i for i, text in enumerate(texts) if text is not None and any(map(str.isalpha, text))]
         for start in range(0, len(known), 64):
             part = known[start : start + 64]
             best, value = model.predict([texts.iat[i] for i in part])

@@ -70,7 +70,7 @@ def _record(block: bytes, **fields: object) -> bytes:
 def page_records(name: str, url: str | None, payload: bytes, kept: str | None, segment: int) -> list[bytes]:
     """The records of one page, without the blank lines that end each.
 
-    ``kept`` names the page that holds the same payload if this one is a revisit.
+    ``kept`` names the record that holds the same payload if this one is a revisit.
     """
     about = {
         "WARC_Record_ID": f"<{name}>",
@@ -113,21 +113,23 @@ def write_archives(
     that repeat this id are stored too.  Only digests and ids are grouped, never payloads.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    kept = rows.groupBy("digest").agg(F.max("page_id").alias("kept"))
     # The row number keeps the records of rows that repeat a page id apart.
-    named = rows.withColumn("row", F.monotonically_increasing_id()).join(kept, "digest")
+    row = F.monotonically_increasing_id().alias("row")
+    rows = pages.select("page_id", row, "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    kept = rows.groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("kept"))
+    named = rows.join(kept, "digest")
 
     @F.pandas_udf("array<binary>")
     def records(page: pd.Series, row: pd.Series, url: pd.Series, payload: pd.Series, kept: pd.Series) -> pd.Series:
         return pd.Series(
             [
-                page_records(f"urn:page:{p}:{r}", u, bytes(b), None if k is None else f"urn:page:{k}", segment_bytes)
+                page_records(f"urn:page:{p}:{r}", u, bytes(b), k, segment_bytes)
                 for p, r, u, b, k in zip(page, row, url, payload, kept, strict=True)
             ]
         )
 
-    other = F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept").cast("string"))
+    name = F.concat_ws(":", F.lit("urn:page"), F.col("kept.page_id").cast("string"), F.col("kept.row").cast("string"))
+    other = F.when(~F.col("page_id").eqNullSafe(F.col("kept.page_id")), name)
     written = named.select(
         F.explode(records(F.col("page_id").cast("string"), "row", "url", "payload", other)).alias("record")
     )
@@ -192,11 +194,19 @@ def reassembled(records: DataFrame) -> DataFrame:
         F.max("total").alias("total"),
         F.max("segment").alias("last"),
         F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"),
-    ).withColumn("block", F.expr("aggregate(parts, CAST('' AS BINARY), (whole, part) -> concat(whole, part.block))"))
+    ).withColumn("block", _joined(F.col("parts.block")))
     complete = (F.size("parts") == F.col("last")) & (F.octet_length("block") == F.col("total"))
     return whole.unionByName(joined.select(*columns, F.coalesce(complete, F.lit(False)).alias("complete")))
 
 
+def _joined(blocks: Column) -> Column:
+    @F.pandas_udf("binary")
+    def join(arrays: pd.Series) -> pd.Series:
+        return arrays.map(b"".join)
+
+    return join(blocks)
+
+
 def _payload(kind: Column, block: Column, digest: Column, complete: Column) -> Column:
     @F.pandas_udf(PAGE)
     def decode(kinds: pd.Series, blocks: pd.Series, digests: pd.Series, whole: pd.Series) -> pd.DataFrame:

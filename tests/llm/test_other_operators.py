@@ -38,7 +38,9 @@ def test_pages_come_back_from_their_archives(spark, work):
         if found[i]["record_type"] == "response":
             assert bytes(found[i]["payload"]) == payload
     assert {i: row["refers_to"] for i, row in found.items() if row["record_type"] == "revisit"} == {1: 3, 4: 6, 5: 6}
-    records = warc.read_records(spark, f"{work}/archives").where("segment IS NULL OR segment != 5")
+    records = warc.read_records(spark, f"{work}/archives")
+    assert {row["refers_to"] for row in records.collect()} - {None} <= {row["record_id"] for row in records.collect()}
+    records = records.where("segment IS NULL OR segment != 5")
     # Without its fifth segment the long page is reported as incomplete.
     assert warc.reassembled(records).where("NOT complete").count() == 1
 
@@ -48,7 +50,7 @@ def test_the_best_branch_of_a_tree_becomes_a_conversation(spark):
     rows = [(1, 1, None, "user", "q", 0.0), (1, 2, 1, "assistant", "bad", 0.1), (1, 4, 2, "user", "more", 0.1)]
     rows += [(1, 3, 1, "assistant", "good <turn|> \\ </turn>", 5.0), (2, 8, 9, "user", "x", 1.0), (2, 9, 8, "user", "y", 1.0)]
     messages = spark.createDataFrame(rows, "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double")
-    row, *others = chat.formatted(messages).select(
+    row, *others = chat.formatted(messages.unionByName(messages)).select(
         "conv_id", "leaf_id", chat.read_turns(F.col("formatted")).alias("turns"),
         chat.read_learned(F.col("formatted"), F.col("loss_spans")).alias("learned"),
     ).collect()

@@ -7,11 +7,11 @@ import pytest
 
 from paymart.llm import decontamination, language, near_duplicates, quality, sentencepieces, toxicity
 
-DOCS = "doc_id bigint, text string, lang string, hits string, score string"
+DOCS = "doc_id bigint, text string, lang string, hits string, score string, label string, weight string"
 
 
 def docs_of(spark, texts, langs=None):
-    rows = [(i, text, langs[i] if langs else None, "own", "own") for i, text in enumerate(texts)]
+    rows = [(i, text, langs[i] if langs else None, *["own"] * 4) for i, text in enumerate(texts)]
     return spark.createDataFrame(rows, DOCS)
 
 
@@ -38,6 +38,12 @@ def test_benchmark_windows_are_found_with_their_place(spark):
     assert decontamination.without_contaminated(docs, bench.limit(0)).count() == 5
 
 
+def test_any_share_of_hits_can_be_the_limit(spark):
+    hits = spark.createDataFrame([((3, 10),), ((2, 10),), ((7, 140),), ((0, 0),)], "hits struct<n_hit: bigint, n_words: bigint>")
+    found = hits.select(*(decontamination.contaminated(hits["hits"], share).alias(str(share)) for share in (0.3, 0.05))).collect()
+    assert [tuple(row) for row in found] == [(True, True), (False, True), (False, True), (False, False)]
+
+
 # ---- tokens
 
 
@@ -149,7 +155,7 @@ def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ver"], "cc": ["ção", "nh", "eu"]}
     langs = [("aa", "bb", "cc")[i % 3] for i in range(120)]
-    docs = docs_of(spark, [*(sentence(rng, syllables[name], 20) for name in langs), None, "123 !"], [*langs, None, "aa"])
+    docs = docs_of(spark, [*(sentence(rng, syllables[name], 20) for name in langs), None, "123 ! ½ ²"], [*langs, None, "aa"])
     found = docs.select("doc_id", language.held_out().alias("held_out"), language.predicted(docs["text"], language.fit(docs)).alias("p"))
     rows = [{"doc_id": r["doc_id"], "held_out": r["held_out"], "predicted": r["p"]["lang"]} for r in found.collect()]
     assert held_out_accuracy([row for row in rows if row["doc_id"] < 120], langs) > 0.95
