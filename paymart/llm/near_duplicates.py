@@ -36,8 +36,8 @@ SIMILARITY = (4, 5)
 BLOCK_SETS, BLOCK_HASHES = 1500, 1_500_000
 #: Members of a large group, on average, that every block of the group gets to see.
 LEADERS = 64
-#: So many classes (about 70 bytes each) are sent to every executor to pick out their texts; more are joined by a shuffle.
-MOST_SENT = 500_000
+#: Bits of the filter that keeps most texts without a partner out of the shuffle; 16 MB at any size of the corpus.
+FILTER_BITS = 1 << 27
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -218,9 +218,32 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
     return components(edges).select("node", F.col("root").alias("group"))
 
 
+def may_hold(members: DataFrame, first: Column) -> Column:
+    """Whether ``first`` may be one of those in ``members``; wrong for few others as long as these are few.
+
+    A filter of one bit for each hash.  It has the same size for any corpus and is never wrong about a member.
+    """
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    places = members.select(place(F.col("first")).alias("place"))
+    parts = places.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    )
+    # Bucket 1 begins with place 1, bucket 0 holds only place 0.
+    bits = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
+    for row in parts.collect():
+        bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    known = members.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def there(buckets: pd.Series, positions: pd.Series) -> pd.Series:
+        return pd.Series((known.value[buckets.to_numpy() * 4096 + positions.to_numpy() // 8] >> (positions.to_numpy() % 8)) & 1 == 1)
+
+    return there(F.bitmap_bucket_number(place(first)), F.bitmap_bit_position(place(first)))
+
+
 def similar_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFrame:
     """``node, root`` of all classes that are linked with another one."""
-    groups = candidate_groups(classes).join(classes.select("node", "doc_id", "n_shingles"), "node")
+    groups = candidate_groups(classes).join(classes.select("node", "first", "n_shingles"), "node")
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("hashes"))
     blocks = F.greatest(F.ceil(F.col("members") / BLOCK_SETS), F.ceil(F.col("hashes") / BLOCK_HASHES)).cast("int")
     members = stored(groups.join(sizes.withColumn("blocks", blocks), "group"), "similar-groups")
@@ -230,16 +253,11 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFram
         sets = [shingles(text, words) for text in texts]
         return pd.DataFrame({"node": [set_name(s) for s in sets], "hashes": sets})
 
-    wanted = F.broadcast(members) if members.count() <= MOST_SENT else members
-    texts = docs.select("doc_id", "text").alias("d").join(wanted.alias("m"), F.expr("d.doc_id <=> m.doc_id"))
-    texts = texts.select("d.text", "m.node", "group", "members", "blocks").distinct()
-    # Another text under the id of a class is not the one that stands for it.
-    sets = (
-        texts.withColumn("full", full_set("text"))
-        .where("full.node = node")
-        .select("node", "group", "members", "blocks", F.col("full.hashes").alias("hashes"))
-    )
-    sets = stored(sets, "similar-sets")
+    # One text stands for each class; rows that repeat it are folded before they are shuffled.
+    own = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("first"), "text")
+    texts = own.where(may_hold(members, F.col("first"))).groupBy("first").agg(F.first("text").alias("text"))
+    full = texts.join(members, "first").select("group", "members", "blocks", full_set("text").alias("full"))
+    sets = stored(full.select("full.node", "group", "members", "blocks", "full.hashes"), "similar-sets")
     total = members.where("blocks = 1").agg(F.sum("n_shingles")).first()[0] or 0
     bundles = total // BLOCK_HASHES + 1
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
@@ -294,7 +312,11 @@ def _rooted(docs: DataFrame, words: int) -> DataFrame:
     classes = (
         rows.where("node IS NOT NULL")
         .groupBy("node", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min(F.struct("doc_id", "text_hash")).alias("first"),
+            F.first("sketch").alias("sketch"),
+        )
     )
     classes = stored(classes, "shingle-sets")
     roots = stored(similar_classes(docs, classes, words), "similar-classes")
