@@ -136,8 +136,8 @@ class Pieces:
     it has not met before.  Where pieces may span words, whole texts are encoded instead.
     """
 
-    #: Words remembered before the memory is emptied; about 40 MB.
-    MOST_WORDS = 250_000
+    #: Words remembered before the memory is emptied; about 110 MB.
+    MOST_WORDS = 150_000
 
     def __init__(self, model: bytes) -> None:
         self.tokenizer = build_tokenizer(model)
@@ -216,6 +216,7 @@ def encoded(text: Column, model: bytes) -> Column:
                 ids = iter(pieces.encode([one for one in part if one is not None]))
                 rows = [(None, None) if one is None else (found := next(ids), pieces.decode(found.tolist()) == one) for one in part]
                 yield pd.DataFrame({"ids": pd.Series([row[0] for row in rows], dtype=object), "restored": [row[1] for row in rows]})
+        pieces.known.clear()  # the process goes on with other jobs
 
     return encode(text)
 
