@@ -21,7 +21,7 @@ def latest_payments(tx: DataFrame) -> DataFrame:
     known = tx.where(F.col("operation_id").isNotNull()).select(*TRANSACTION_COLUMNS)
     latest = known.groupBy(F.col("operation_id").alias("op")).agg(F.max("transaction_dt").alias("last_dt"))
     current = (F.col("operation_id") == F.col("op")) & F.col("transaction_dt").eqNullSafe(F.col("last_dt"))
-    states = known.dropDuplicates().join(latest, current).select(*TRANSACTION_COLUMNS)
+    states = known.join(latest, current).select(*TRANSACTION_COLUMNS).dropDuplicates()
     return states.unionByName(tx.where(F.col("operation_id").isNull()).select(*TRANSACTION_COLUMNS))
 
 

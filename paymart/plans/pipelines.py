@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.json import record_field, with_envelope
 from paymart.functions.typing import text_day, utc_day
-from paymart.operators.metrics import timestamp_days
+from paymart.operators.metrics import kept_payments, mart_rows, timestamp_days
+from paymart.operators.raw_records import classify_for_days, read_raw
 from paymart.plans import daily
 from paymart.plans.compaction import compact_raw, of_days
 from paymart.schemas import TARGET_CURRENCY, TRANSACTION_KIND
@@ -173,6 +174,46 @@ def refresh_late_days(wh: Warehouse, raw: DataFrame, start: str, end: str, work:
     return list(days)
 
 
+def late_impact(raw: DataFrame, start: str, end: str, work: str) -> DataFrame:
+    """Each day's mart from all landed messages beside the one its scheduled run could build.
+
+    That run starts at 00:00 UTC after the day; what landed later is late.  A message serves one business day only, so
+    both marts of all days come from one reading of RAW.
+    """
+    days = days_between(start, end)
+    # The id goes through the reading unchanged and takes the landing time along.
+    landed = raw.withColumn("id", F.struct("id", "loaded_at"))
+    read = daily.materialize(classify_for_days(read_raw(landed), days), f"{work}/read", partition_by=("part",))
+    late = (utc_day(F.col("id.loaded_at")) > F.col("day").cast("date")).alias("late")
+    tx, rates = (read.where(F.col("part") == part).select(f"{part}.*", late) for part in ("tx", "rate"))
+    complete, scheduled = mart_rows(tx, rates), mart_rows(tx.where("NOT late"), rates.where("NOT late"))
+
+    def per_group(df: DataFrame, day: str, currency: str, *values: Column) -> DataFrame:
+        return df.select(F.struct(F.col(day).cast("date").alias("day"), F.col(currency).alias("currency")).alias("group"), *values)
+
+    late_tx = per_group(kept_payments(tx.where("late")), "date_update", "currency_code")
+    late_rates = rates.where(F.col("late") & (F.col("currency_code_with") == TARGET_CURRENCY) & F.col("currency_code").isNotNull())
+    late_rates = per_group(late_rates, "date_update", "currency_code")
+    before = [F.col("amount_total").alias("scheduled_amount_total"), F.col("cnt_transactions").alias("scheduled_cnt")]
+    found = (
+        per_group(complete, "date_update", "currency_from", "amount_total", "cnt_transactions")
+        .join(per_group(scheduled, "date_update", "currency_from", *before), "group", "left")
+        .join(late_tx.groupBy("group").agg(F.count(F.lit(1)).alias("late_payments")), "group", "left")
+        .join(late_rates.groupBy("group").agg(F.count(F.lit(1)).alias("late_rates")), "group", "left")
+    )
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    return found.select(
+        F.col("group.day").alias("date_update"),
+        F.col("group.currency").alias("currency_from"),
+        "scheduled_amount_total",
+        F.col("amount_total").alias("complete_amount_total"),
+        count("scheduled_cnt").alias("scheduled_cnt_transactions"),
+        F.col("cnt_transactions").alias("complete_cnt_transactions"),
+        count("late_payments").alias("late_payments"),
+        count("late_rates").alias("late_rates"),
+    )
+
+
 def refresh_late_rates(
     wh: Warehouse, tx: DataFrame, rate_lines: DataFrame, start: str, end: str, work: str
 ) -> DataFrame | None:

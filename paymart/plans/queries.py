@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from paymart.config import run_folder
 from paymart.functions.typing import utc_day
-from paymart.operators import audits, csv_lines, payments, rates
+from paymart.operators import audits, csv_lines, payments, rates, valuation
+from paymart.operators import status_paths as paths
 from paymart.operators.compare import mart_difference, multiset_difference
 from paymart.operators.metrics import global_metrics_for_days, rate_usage
 from paymart.operators.raw_records import read_raw, validate_history
@@ -154,6 +155,33 @@ def account_activity(spark: SparkSession, folder: str, start: str = RANGE[0], en
     )
 
 
+def payments_in_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored payment with its USD value at the rate in force at its own time."""
+    return valuation.payments_in_usd(_given(spark, folder, "staging_transactions"), _given(spark, folder, "staging_currencies"))
+
+
+def corrected_turnover(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
+    """The published mart of a range beside the turnover of payments counted once and at the rate in force."""
+    tx, stored_rates = _given(spark, folder, "staging_transactions"), _given(spark, folder, "staging_currencies")
+    return valuation.corrected_turnover(global_metrics_backfill(spark, folder, start, end), tx, stored_rates, start, end)
+
+
+def turnover_dynamics(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
+    """Daily turnover per currency on a full calendar, with changes, seven-day mean and month to date."""
+    return valuation.turnover_dynamics(global_metrics_backfill(spark, folder, start, end), as_date(start), as_date(end))
+
+
+def status_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Which statuses the stored payments pass through, and how long that takes."""
+    return paths.status_paths(_given(spark, folder, "staging_transactions"))
+
+
+def mart_late_impact(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
+    """What the mart of each day missed because messages landed after its scheduled run."""
+    work = run_folder(spark, "mart_late_impact")
+    return pipelines.late_impact(_given(spark, folder, "raw_landing"), start, end, work)
+
+
 def late_rates_refresh(spark: SparkSession, folder: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
     """Merge the rate file into the stored rates and refresh the mart days that gained a USD rate."""
     run = _Run(spark, "late_rates_refresh").seeded(spark, folder, tx=False)

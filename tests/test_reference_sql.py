@@ -6,7 +6,8 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from paymart.operators import audits, metrics, rates
+from paymart.operators import audits, metrics, rates, valuation
+from paymart.operators.status_paths import STATUS_PATHS_SQL
 from paymart.plans import queries
 from paymart.warehouse import CLUSTERED_TRANSACTIONS_SQL
 
@@ -14,6 +15,8 @@ CASES = {
     "mart_exclusions": (audits.MART_EXCLUSIONS_SQL, queries.mart_exclusions),
     "mart_rate_usage": (metrics.MART_RATE_USAGE_SQL, queries.mart_rate_usage),
     "missing_usd_rates": (audits.MISSING_USD_RATES_SQL, queries.missing_usd_rates),
+    "payments_in_usd": (valuation.PAYMENTS_IN_USD_SQL, queries.payments_in_usd),
+    "status_paths": (STATUS_PATHS_SQL, queries.status_paths),
     "duplicate_operations": (audits.DUPLICATE_OPERATIONS_SQL, queries.duplicate_operations),
     "duplicate_daily_rates": (rates.DUPLICATE_DAILY_RATES_SQL, queries.duplicate_daily_rates),
     "cluster_table_layout": (CLUSTERED_TRANSACTIONS_SQL, queries.cluster_table_layout),
@@ -25,6 +28,8 @@ def _norm(value):
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, Decimal):
         return value.normalize()
+    if isinstance(value, float):
+        return round(value, 6)
     return value
 
 
