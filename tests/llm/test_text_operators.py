@@ -44,6 +44,20 @@ def test_any_share_of_hits_can_be_the_limit(spark):
     assert [tuple(row) for row in found] == [(True, True), (False, True), (False, True), (False, False)]
 
 
+@pytest.mark.parametrize("most_words", [30, 150])
+def test_a_benchmark_in_parts_finds_the_same_passages(spark, most_words):
+    rng = random.Random(3)
+    made_up = [sentence(rng, "ab", rng.choice([2, 5, 9, 60])) for _ in range(12)]
+    bench = spark.createDataFrame([*enumerate(made_up), (None, "a b a"), (99, ""), (98, None)], "item_id int, text string")
+    texts = [sentence(rng, "abc", 80) + " " + " ".join(rng.sample(made_up, 2)) for _ in range(10)] + [None, "", "?"]
+    docs = docs_of(spark, texts)
+    whole, parts = (
+        sorted(decontamination.with_hits(docs, bench, 5, size).collect(), key=lambda row: row["doc"]["doc_id"])
+        for size in (decontamination.MOST_WORDS, most_words)
+    )
+    assert whole == parts and sum(row["hits"]["n_hit"] for row in whole) > 100
+
+
 # ---- tokens
 
 
