@@ -4,7 +4,7 @@ Two texts are alike by the share of n-grams of three to five bytes that both hol
 kernel on presence).  Every language brings its own commonest n-grams, so one with few labelled documents keeps
 what sets it apart.  The kernel between a document and some landmark texts, whitened (Nyström), gives its coordinates;
 kernel ridge regression learns one value for each language.  All of this is linear in the presence of n-grams, so a
-document is scored by adding up the values of those it holds.
+batch of documents is scored by the product of two matrices: which n-grams each holds, and the values of these.
 """
 
 from __future__ import annotations
@@ -65,12 +65,14 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language of each text, and its value from 0 to 1."""
+        there = np.zeros((len(texts), len(self.values) + 1), bool)
+        for row, text in zip(there, texts, strict=True):
+            row[self.place[grams(text)]] = True  # -1 is the spare last one
+        there = there[:, :-1]
         found = np.zeros((len(texts), len(self.languages)), np.float32)
-        for row, text in zip(found, texts, strict=True):
-            there = np.zeros(len(self.values) + 1, bool)
-            there[self.place[grams(text)]] = True  # -1 is the spare last one
-            known = np.flatnonzero(there[:-1])
-            row[:] = self.values[known].sum(0) / np.sqrt(max(len(known), 1))
+        for start in range(0, len(self.values), 8192):
+            found += there[:, start : start + 8192].astype(np.float32) @ self.values[start : start + 8192]
+        found /= np.sqrt(np.maximum(there.sum(1), 1))[:, None]
         best = found.argmax(1)
         return best, np.clip(found[np.arange(len(texts)), best], 0, 1)
 
