@@ -13,6 +13,7 @@ import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
@@ -21,10 +22,12 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Encoding, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARK = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
+#: Kinds of pieces besides ordinary text.
+UNKNOWN, CONTROL, UNUSED, BYTE = 2, 3, 5, 6
 #: Texts that a task encodes together.
 AT_ONCE = 128
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
@@ -77,23 +80,45 @@ def _message(data: bytes, defaults: dict[int, int | bytes]) -> dict[int, int | b
     return defaults | dict(_fields(data))
 
 
-def build_tokenizer(model: bytes) -> Tokenizer:
-    """The tokenizer that a SentencePiece model file describes."""
+@dataclass
+class Model:
+    """What a SentencePiece model file says."""
+
+    pieces: list[tuple[str, float, int]]  # text, score, kind
+    trainer: dict[int, int | bytes]
+    rules: dict[int, int | bytes]
+
+
+def parse(model: bytes) -> Model:
+    """Read the fields that encoding and decoding need."""
     top = defaultdict(list)
     for number, value in _fields(model):
         top[number].append(value)
     pieces = [_message(piece, {1: b"", 2: b"\0\0\0\0", 3: 1}) for piece in top[1]]
-    vocabulary = [(piece[1].decode(), struct.unpack("<f", piece[2])[0]) for piece in pieces]
-    trainer = _message(top[2][0] if top[2] else b"", {3: UNIGRAM, 35: 0, 40: 0})
-    rules = _message(top[3][0] if top[3] else b"", {2: b"", 3: 1, 4: 1, 5: 1})
-    unknown = next(i for i, piece in enumerate(pieces) if piece[3] == 2)
+    return Model(
+        [(piece[1].decode(), struct.unpack("<f", piece[2])[0], piece[3]) for piece in pieces],
+        _message(top[2][0] if top[2] else b"", {3: UNIGRAM, 35: 0, 44: " \u2047 ".encode()}),
+        _message(top[3][0] if top[3] else b"", {2: b"", 3: 1, 4: 1, 5: 1}),
+    )
+
+
+def build_tokenizer(model: Model) -> Tokenizer:
+    """The tokenizer that a SentencePiece model describes."""
+    trainer, rules = model.trainer, model.rules
+    vocabulary = [(text, score) for text, score, _ in model.pieces]
+    unknown = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN)
 
     if trainer[3] == UNIGRAM:
-        core = models.Unigram(vocabulary, unk_id=unknown, byte_fallback=bool(trainer[35]))
+        # Pieces that no text may match get a space, which normalised texts do not hold.  The library would find the names
+        # of bytes inside texts, so unknown characters stay unknown here and ``Pieces`` spells them.
+        hidden = {UNKNOWN, CONTROL, UNUSED, BYTE}
+        core = models.Unigram(
+            [(f" {text}", 0.0) if kind in hidden else (text, score) for text, score, kind in model.pieces], unk_id=unknown
+        )
     elif trainer[3] == BPE:
         core = models.BPE(
             {text: i for i, (text, _) in enumerate(vocabulary)},
-            _merges([(text, score) for (text, score), piece in zip(vocabulary, pieces, strict=True) if piece[3] == 1]),
+            _merges([(text, score) for text, score, kind in model.pieces if kind == 1]),
             unk_token=vocabulary[unknown][0],
             fuse_unk=True,
             byte_fallback=bool(trainer[35]),
@@ -107,8 +132,9 @@ def build_tokenizer(model: bytes) -> Tokenizer:
         steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
     steps += [normalizers.Prepend(MARK)] if rules[3] else []
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-    if not any(MARK in text.lstrip(MARK) for text, _ in vocabulary):
-        # No piece goes on after a word's end, so words can be encoded one by one and remembered.
+    if trainer[35] and not any(MARK in text.lstrip(MARK) for text, _ in vocabulary):
+        # No piece goes on after a word's end, so words can be encoded one by one and remembered.  Without bytes for
+        # unknown characters, a run of these is one piece and may go on.
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*"), "isolated")
     tokenizer.decoder = decoders.Sequence(
         [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()]
@@ -140,34 +166,53 @@ class Pieces:
     MOST_WORDS = 150_000
 
     def __init__(self, model: bytes) -> None:
-        self.tokenizer = build_tokenizer(model)
+        described = parse(model)
+        self.tokenizer = build_tokenizer(described)
         self.by_word = self.tokenizer.pre_tokenizer is not None
         steps = self.tokenizer.normalizer
         self.plain = len(steps) == 2  # the mark before the text, and marks for spaces
         self.words = Tokenizer(self.tokenizer.model)
         self.known: dict[str, bytes] = {}
-        ids = range(self.tokenizer.get_vocab_size())
-        texts = [self.tokenizer.id_to_token(i) for i in ids]
-        pieces = (text for text in texts if not re.fullmatch("<.*>", text))
+        pieces = (text for text, _, _ in described.pieces if not re.fullmatch("<.*>", text))
         self.cut = _WORDS if any(map(_ACROSS.search, pieces)) else _RUNS
         self.bytes = [
-            bytes([int(text[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", text) else text.replace(MARK, " ").encode()
-            for text in texts
+            bytes([int(text[3:5], 16)]) if kind == BYTE
+            else described.trainer[44] if kind == UNKNOWN
+            else b"" if kind == CONTROL
+            else text.replace(MARK, " ").encode()
+            for text, _, kind in described.pieces
         ]
+        self.unknown = next(i for i, (_, _, kind) in enumerate(described.pieces) if kind == UNKNOWN)
+        spelled = described.trainer[35] and described.trainer[3] == UNIGRAM
+        self.byte_ids = {self.bytes[i]: i for i, (_, _, kind) in enumerate(described.pieces) if spelled and kind == BYTE}
         self.marked = self.tokenizer.encode("a", add_special_tokens=False).tokens[0].startswith(MARK)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return [self._ids(e) for e in self._batch(self.tokenizer, texts)]
         cut = [self.cut.findall(self._normal(text)) for text in texts]
         if len(self.known) > self.MOST_WORDS:
             self.known.clear()
         new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for word, encoding in zip(new, self.words.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoding.ids, np.int32).tobytes()
+        for word, encoding in zip(new, self._batch(self.words, new), strict=True):
+            self.known[word] = self._ids(encoding).tobytes()
         get = self.known.__getitem__
         return [np.frombuffer(b"".join(map(get, words)), np.int32) for words in cut]
 
+    def _batch(self, tokenizer: Tokenizer, texts: list[str]) -> list[Encoding]:
+        # The fast way returns no texts of tokens, which are needed to spell unknown characters.
+        encode = tokenizer.encode_batch if self.byte_ids else tokenizer.encode_batch_fast
+        return encode(texts, add_special_tokens=False)
+
+    def _ids(self, encoding: Encoding) -> np.ndarray:
+        """The ids of an encoding, with unknown characters as bytes if a unigram model has these."""
+        ids = encoding.ids
+        if self.byte_ids and self.unknown in ids:
+            spell = lambda token: [self.byte_ids[bytes([byte])] for byte in token.encode()]
+            found = zip(ids, encoding.tokens, strict=True)
+            ids = list(chain.from_iterable(spell(token) if i == self.unknown else [i] for i, token in found))
+        return np.array(ids, np.int32)
+
     def _normal(self, text: str) -> str:
         if not self.plain:
             return self.tokenizer.normalizer.normalize_str(text)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 
 import pytest
 
@@ -75,6 +76,39 @@ def test_pieces_agree_with_the_original_library_and_decode(spark):
             assert rows[i]["ids"] == original.encode(text) and rows[i]["restored"]
 
 
+def unigram_model(byte_fallback):
+    """A small unigram model made up for the test, in the format of the model files."""
+
+    def field(number, value):
+        if isinstance(value, float):
+            return bytes([number << 3 | 5]) + struct.pack("<f", value)
+        key = bytes([number << 3 & 127 | 128 | (0 if isinstance(value, int) else 2), number >> 4])
+        return key + (bytes([value]) if isinstance(value, int) else bytes([len(value)]) + value)
+
+    rng = random.Random(8)
+    letters = "▁abcdefghijklmnopqrstuvwxyz.,"
+    texts = {*letters, *("".join(rng.choices(letters[1:27], k=rng.randint(2, 4))) for _ in range(3000))}
+    texts |= {f"▁{text}" for text in sorted(texts)[::3] if "▁" not in text}
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    pieces += [(f"<0x{byte:02X}>", 0.0, 6) for byte in range(256)] if byte_fallback else []
+    pieces += [(text, -rng.uniform(3, 12), 1) for text in sorted(texts)]
+    body = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    return body + field(2, field(3, 1) + field(35, int(byte_fallback))) + field(3, field(4, 0))
+
+
+@pytest.mark.parametrize("byte_fallback", [True, False])
+def test_unigram_models_agree_with_the_original_library(byte_fallback):
+    import sentencepiece
+
+    model = unigram_model(byte_fallback)
+    original, pieces = sentencepiece.SentencePieceProcessor(model_proto=model), sentencepieces.checked_pieces(model)
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz.,    éß北京X", k=rng.randint(0, 300))) for _ in range(200)]
+    texts += ["<s>", "a<unk>b", "x <0x41><0x42>"]
+    for text, ids in zip(texts, pieces.encode(texts), strict=True):
+        assert ids.tolist() == original.encode(text) and pieces.decode(ids) == original.decode(ids.tolist())
+
+
 # ---- near copies
 
 
