@@ -7,7 +7,7 @@ smallest hashes of a set are its sketch: of two sets with a Jaccard similarity o
    are mostly its own has no partner; this leaves out texts that only share a passage.
 2. Of the others, each keeps its rarest shared values.  Two similar classes have one of these in common, so
    connected lists form groups outside which no link is possible.
-3. Inside a group, the overlap of two sketches estimates their similarity, and full sets decide.  Large groups are
+3. Inside a group, the sketch of the union of two sets estimates their similarity, and full sets decide.  Large groups are
    cut into blocks that meet through some leading members; whatever is not yet joined to the bulk of its
    group is then compared with every block.
 
@@ -128,14 +128,27 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def estimated_similarity(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of each set of ``left`` with each of ``right``, judged by their sketches.
+
+    Up to the lesser of their last values, two sketches name every hash of both sets.  These are the smallest hashes of
+    the union, ``SKETCH`` of them or more, and the shared part of them is the estimate.  It is exact for sets that fit into
+    their sketches.
+    """
+    shared = overlaps([s[:SKETCH] for s in left], [s[:SKETCH] for s in right])
+    everything = np.iinfo(np.int64).max
+    known = [[s[SKETCH - 1] if len(s) > SKETCH else everything for s in sets] for sets in (left, right)]
+    of_left = np.stack([np.searchsorted(s[:SKETCH], known[1], "right") for s in left])
+    of_right = np.stack([np.searchsorted(s[:SKETCH], known[0], "right") for s in right], axis=1)
+    return shared / np.maximum(of_left + of_right - shared, 1)
+
+
 def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Which sets of ``left`` and ``right`` are similar enough, as a matrix.
 
-    Sets are compared in full only if their sketches agree with a partner's.
+    Sets are compared in full only if their sketches promise enough similarity with a partner.
     """
-    need = [np.array([least_agreeing(len(s)) for s in sets]) for sets in (left, right)]
-    likely = overlaps([s[:SKETCH] for s in left], [s[:SKETCH] for s in right])
-    likely = likely >= np.maximum(1, np.minimum(need[0][:, None], need[1][None, :]))
+    likely = estimated_similarity(left, right) >= AGREEING / SKETCH
     rows, columns = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
     out = np.zeros(likely.shape, bool)
     if len(rows) and len(columns):
@@ -146,15 +159,6 @@ def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return out & likely
 
 
-def least_agreeing(size: int) -> int:
-    """Sketch values that a set of ``size`` hashes shares with any similar set.
-
-    The sketch of a small set, and those of all sets similar to it, hold every hash.
-    """
-    part, whole = SIMILARITY
-    return AGREEING if size * whole >= SKETCH * part else -(-size * part // whole)
-
-
 def _forest(names: list[bytes], similar: np.ndarray) -> list[tuple[bytes, bytes]]:
     """Links that connect whatever ``similar`` connects, one less than there are members."""
     links, waiting = [], np.ones(len(names), bool)

@@ -4,6 +4,7 @@ import os
 import random
 import struct
 
+import numpy as np
 import pytest
 
 from paymart.llm import decontamination, language, near_duplicates, quality, sentencepieces, toxicity
@@ -112,6 +113,16 @@ def test_unigram_models_agree_with_the_original_library(byte_fallback):
 # ---- near copies
 
 
+def test_sketches_estimate_how_similar_sets_are():
+    rng = np.random.default_rng(4)
+    common = np.unique(rng.integers(0, 2**62, 500))
+    sets = [np.sort(rng.choice(common, size, False)) for size in (1, 20, 47, 48, 49, 300, 400, 450, 500)]
+    guess = near_duplicates.estimated_similarity(sets, sets)
+    true = np.array([[len(np.intersect1d(a, b)) / len(np.union1d(a, b)) for b in sets] for a in sets])
+    assert np.allclose(guess[:4, :4], true[:4, :4]) and np.abs(guess - true).max() < 0.25
+    assert (near_duplicates.linked(sets, sets) == (true >= 0.8)).all()
+
+
 def similar(a, b):
     return bool(a and b) and 5 * len(a & b) >= 4 * len(a | b)
 
