@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paymart.llm.frames import stored
@@ -16,7 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     node with very many neighbours is only ever reduced to its least one.
     """
     stars = stored(_above(edges), "components")
-    mark = None
+    mark = _mark(stars)
     while True:
         both = stars.select("a", "b").unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
@@ -26,7 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
         tied = upper.join(least, "a")
         lower = tied.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(least.select("a", F.col("low").alias("b")))
         stars = stored(_above(lower), "components")
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _mark(stars)
         if now == mark:
             break
         mark = now
@@ -36,6 +36,11 @@ def components(edges: DataFrame) -> DataFrame:
     )
 
 
+def _mark(edges: DataFrame) -> Row:
+    """Number and hash sum of the edges, which tell whether a round changed any."""
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def _above(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater node ``a`` to its lesser node ``b``."""
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()

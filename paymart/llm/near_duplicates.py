@@ -273,27 +273,34 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFram
     within = small.unionByName(large).select("bundle", "block", "group", "node", "hashes")
     links = stored(within.groupBy("bundle", "block").applyInPandas(_links_within, LINK), "similar-links")
     joined = stored(components(links), "similar-classes")
-    if members.where("blocks > 1").isEmpty():
+    parts = stored(_parts(sets.where("blocks > 1"), joined), "group-parts")
+    if parts.where("loose").isEmpty():
         return joined
-    return components(links.unionByName(_loose_links(sets.where("blocks > 1"), joined)))
+    known = joined.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return components(known.unionByName(_loose_links(sets, parts)))
 
 
-def _loose_links(sets: DataFrame, joined: DataFrame) -> DataFrame:
-    """Links between the members of large groups that lie outside the bulk of their group and all others."""
-    parts = sets.join(joined, "node", "left").withColumn("part", F.coalesce("root", "node"))
+def _parts(sets: DataFrame, joined: DataFrame) -> DataFrame:
+    """The part of its group that each member is joined to, and whether it lies outside the bulk: the largest part."""
+    members = sets.select("node", "group", "blocks", F.size("hashes").alias("size"))
+    parts = members.join(joined, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
     bulk = parts.groupBy("group", "part").count().groupBy("group").agg(F.max_by("part", "count").alias("bulk"))
-    parts = parts.join(bulk, "group").withColumn("loose", F.col("part") != F.col("bulk"))
-    loose = parts.where("loose")
-    count = loose.groupBy("group").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum(F.size("hashes")) / BLOCK_HASHES)).alias("cuts")
+    return parts.join(bulk, "group").withColumn("loose", F.col("part") != F.col("bulk")).drop("bulk")
+
+
+def _loose_links(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """Links between the members of large groups that lie outside the bulk of their group and all others."""
+    count = parts.where("loose").groupBy("group").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_HASHES)).alias("cuts")
     )
+    rows = parts.join(count, "group").join(sets.select("node", "hashes"), "node")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("bigint")
     columns = ["group", "node", "part", "hashes", "loose"]
     zero = F.lit(0).cast("bigint")
-    left = loose.join(count, "group").select(
+    left = rows.where("loose").select(
         *columns, F.pmod(F.xxhash64("node"), "cuts").alias("cut"), F.explode(F.sequence(zero, F.col("blocks") - 1)).alias("block")
     )
-    right = parts.join(count, "group").select(
+    right = rows.select(
         *columns[:4], F.lit(False).alias("loose"), F.explode(F.sequence(zero, F.col("cuts") - 1)).alias("cut"), own.alias("block")
     )
     return left.unionByName(right).groupBy("group", "cut", "block").applyInPandas(_links_across, LINK)
