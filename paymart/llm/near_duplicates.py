@@ -34,6 +34,8 @@ SKETCH, AGREEING = 48, 22
 SIMILARITY = (4, 5)
 #: Limits of what one task compares with itself.
 BLOCK_SETS, BLOCK_HASHES = 1500, 1_500_000
+#: Hashes of the small groups that are handed to Python together.
+BUNDLE_HASHES = 100_000
 #: Members of a large group, on average, that every block of the group gets to see.
 LEADERS = 64
 #: Bits of the filter that keeps most texts without a partner out of the shuffle; 16 MB at any size of the corpus.
@@ -263,7 +265,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, words: int) -> DataFram
     full = texts.join(members, "first").select("group", "members", "blocks", full_set("text").alias("full"))
     sets = stored(full.select("full.node", "group", "members", "blocks", "full.hashes"), "similar-sets")
     total = members.where("blocks = 1").agg(F.sum("n_shingles")).first()[0] or 0
-    bundles = total // BLOCK_HASHES + 1
+    bundles = total // BUNDLE_HASHES + 1
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     small = sets.where("blocks = 1").withColumn("bundle", F.pmod(F.xxhash64("group"), F.lit(bundles)).cast("string"))
     small = small.withColumn("block", F.lit(0).cast("bigint"))
