@@ -74,11 +74,17 @@ def is_one_value(text: Column, *, strict: bool) -> Column:
     """
     mark = F.xxhash64(text).cast("string")
     # Only the lenient reading accepts NaN and Infinity, which this function does not know.
-    known = text if strict else F.regexp_replace(text, r"\bNaN\b|[+-]?\bInfinity\b", "0")
+    plain = F.regexp_replace(text, r"\bNaN\b|[+-]?\bInfinity\b", "0")
+    known = text if strict else F.when(may_hold_nan(text), plain).otherwise(text)
     second = F.get_json_object(F.concat(F.lit("["), known, F.lit(","), mark, F.lit("]")), "$[1]")
     return F.coalesce(second == mark, F.lit(False))
 
 
+def may_hold_nan(text: Column) -> Column:
+    """The text may hold a NaN or Infinity token; a plain search, many times faster than a pattern on long texts."""
+    return text.contains("NaN") | text.contains("Infinity")
+
+
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     """``df`` with one more column holding ``parsed``, which later steps never evaluate again.
 
@@ -100,7 +106,7 @@ def strict_reading(text: Column, lenient: Column) -> Column:
     The two readings differ only for texts that use a single quote or a NaN/Infinity token, so
     only those texts are parsed again; for all others the lenient reading is the strict one.
     """
-    needs_check = F.coalesce(text.contains("'") | text.rlike("NaN|Infinity"), F.lit(False))
+    needs_check = F.coalesce(text.contains("'") | may_hold_nan(text), F.lit(False))
     strict = F.when(needs_check, is_strict_json(text)).otherwise(lenient["is_json"])
     return lenient.withField("is_json", strict)
 

@@ -111,57 +111,45 @@ def late_payments(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _payload_texts(names) -> dict[str, F.Column]:
-    return {name: F.col("env.payload")[name] for name in names}
+def _typed_payload(fields) -> tuple[F.Column, list[F.Column]]:
+    """The first payload field that fails its typing rule, and the typed fields."""
+    texts = {name: F.col("payload")[name] for name in fields}
+    return reject_reason(fields, texts), [typed_field(name, text).alias(name) for name, text in texts.items()]
 
 
-def direct_transactions(parsed: DataFrame) -> DataFrame:
-    """Payments the direct stream keeps, typed, with ``reason`` set for records that fail typing.
+def direct_records(parsed: DataFrame) -> DataFrame:
+    """Every record the direct stream keeps, typed in one pass.
 
-    Kept: type exactly TRANSACTION, payload an object with a non-NULL ``operation_id``.
+    Columns: the record's position, ``object_type``, ``reason`` for records that fail typing, and the typed record as
+    ``tx`` or ``rate``; the other one is NULL.  Kept payments: type exactly TRANSACTION, payload an object with a non-NULL
+    ``operation_id``.  Kept rates: type exactly CURRENCY, payload an object with both currency codes present.
     """
-    env = F.col("env")
-    texts = _payload_texts(TRANSACTION_FIELDS)
-    kept = parsed.where(
-        (env["object_type"] == F.lit(TRANSACTION_KIND))
-        & env["payload_is_object"]
-        & texts["operation_id"].isNotNull()
+    env, payload = F.col("env"), F.col("payload")
+    has = {name: env["payload"][name].isNotNull() for name in ("operation_id", "currency_code", "currency_code_with")}
+    kind = F.when((env["object_type"] == TRANSACTION_KIND) & has["operation_id"], TRANSACTION_KIND).when(
+        (env["object_type"] == CURRENCY_KIND) & has["currency_code"] & has["currency_code_with"], CURRENCY_KIND
     )
-    typed = [typed_field(name, texts[name]).alias(name) for name in TRANSACTION_FIELDS]
+    kept = parsed.where(env["payload_is_object"]).select(*POSITION, kind.alias("object_type"), "env").where("object_type IS NOT NULL")
+    # Read once here, the texts keep the typing below small enough for the JVM to compile it.
+    kept = with_parsed(kept, env["payload"], "payload")
+    is_tx = F.col("object_type") == TRANSACTION_KIND
+    tx_reason, tx = _typed_payload(TRANSACTION_FIELDS)
+    rate_reason, rate = _typed_payload(RATE_FIELDS)
+    business_day = typed_field("transaction_dt", payload["transaction_dt"]).cast("date").alias("date_update")
     return kept.select(
         *POSITION,
-        env["object_type"].alias("object_type"),
-        *typed,
-        typed_field("transaction_dt", texts["transaction_dt"]).cast("date").alias("date_update"),
-        reject_reason(TRANSACTION_FIELDS, texts).alias("reason"),
+        "object_type",
+        F.when(is_tx, tx_reason).otherwise(rate_reason).alias("reason"),
+        F.when(is_tx, F.struct(*tx, business_day)).alias("tx"),
+        F.when(~is_tx, F.struct(*rate)).alias("rate"),
     )
 
 
-def direct_rates(parsed: DataFrame) -> DataFrame:
-    """Rates the direct stream keeps, typed, with ``reason`` set for records that fail typing.
-
-    Kept: type exactly CURRENCY, payload an object with both currency codes present.
-    """
-    env = F.col("env")
-    texts = _payload_texts(RATE_FIELDS)
-    kept = parsed.where(
-        (env["object_type"] == F.lit(CURRENCY_KIND))
-        & env["payload_is_object"]
-        & texts["currency_code"].isNotNull()
-        & texts["currency_code_with"].isNotNull()
-    )
-    return kept.select(
-        *POSITION,
-        env["object_type"].alias("object_type"),
-        *[typed_field(name, texts[name]).alias(name) for name in RATE_FIELDS],
-        reject_reason(RATE_FIELDS, texts).alias("reason"),
-    )
+def direct_transactions(parsed: DataFrame) -> DataFrame:
+    """Payments the direct stream keeps, typed, with ``reason`` set for records that fail typing."""
+    return direct_records(parsed).where("tx IS NOT NULL").select(*POSITION, "object_type", "tx.*", "reason")
 
 
-def rejects_of(*typed: DataFrame) -> DataFrame:
-    """Quarantine rows of typed records: position, kind and the first failing field."""
-    frames = [df.where(F.col("reason").isNotNull()).select(*POSITION, "object_type", "reason") for df in typed]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def direct_rates(parsed: DataFrame) -> DataFrame:
+    """Rates the direct stream keeps, typed, with ``reason`` set for records that fail typing."""
+    return direct_records(parsed).where("rate IS NOT NULL").select(*POSITION, "object_type", "rate.*", "reason")

@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paymart.operators import envelope
 from paymart.operators.raw_records import routes_for_days
-from paymart.schemas import CURRENCY_COLUMNS, CURRENCY_KIND, TRANSACTION_COLUMNS, TRANSACTION_KIND
+from paymart.plans.daily import materialize
+from paymart.schemas import CURRENCY_KIND, TRANSACTION_KIND
 from paymart.warehouse import CURRENCIES, STREAM_REJECTS_DDL, TRANSACTIONS, Warehouse
 
 log = logging.getLogger(__name__)
@@ -111,43 +112,33 @@ def start_direct_load(
 ) -> StreamingQuery:
     """Parse messages and append valid payments and rates to STAGING, rejects to quarantine.
 
-    Each micro-batch is parsed once and cached while its three writes run, payments first.
+    Each micro-batch is parsed once into scratch files of typed records, which feed its three writes, payments first;
+    the next micro-batch replaces them.  Tasks read these files in splits, however much text a micro-batch holds.
     Rows go to ``load_id = <name>-<query id>-<epoch>``, so a replayed epoch replaces its own rows and
     a stream with another checkpoint replaces none.
     An empty batch or branch writes nothing; a failed write raises and stops the stream.
     """
     parsed = envelope.parse_records(records)
     quarantine = wh.quarantine_path("stream_rejects")
+    scratch = wh.scratch_path(name)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            query_id = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            load_id = f"{name}-{query_id}-{epoch_id}"
-            tx = envelope.direct_transactions(batch)
-            rates = envelope.direct_rates(batch)
-            good_tx = tx.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
-            good_rates = rates.where(F.col("reason").isNull()).select(*CURRENCY_COLUMNS)
-            rejects = envelope.rejects_of(tx, rates)
-            tagged = (
-                good_tx.select(F.lit("transactions").alias("out"))
-                .unionByName(good_rates.select(F.lit("currencies").alias("out")))
-                .unionByName(rejects.select(F.lit("rejects").alias("out")))
-            )
-            counts = {row["out"]: row["count"] for row in tagged.groupBy("out").count().collect()}
-            if counts.get("transactions"):
-                wh.append(TRANSACTIONS, good_tx, load_id)
-            if counts.get("currencies"):
-                wh.append(CURRENCIES, good_rates, load_id)
-            if counts.get("rejects"):
-                rejects.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option(
-                    "partitionOverwriteMode", "dynamic"
-                ).partitionBy("load_id").parquet(quarantine)
-            log.info("direct load epoch %s: %s", epoch_id, counts)
-        finally:
-            batch.unpersist()
+        staged = materialize(envelope.direct_records(batch), scratch)
+        outcome = F.when(F.col("reason").isNotNull(), "rejects").when(F.col("object_type") == TRANSACTION_KIND, "transactions")
+        staged = staged.withColumn("out", outcome.otherwise("currencies"))
+        counts = {row["out"]: row["count"] for row in staged.groupBy("out").count().collect()}
+        query_id = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = f"{name}-{query_id}-{epoch_id}"
+        if counts.get("transactions"):
+            wh.append(TRANSACTIONS, staged.where("out = 'transactions'").select("tx.*"), load_id)
+        if counts.get("currencies"):
+            wh.append(CURRENCIES, staged.where("out = 'currencies'").select("rate.*"), load_id)
+        if counts.get("rejects"):
+            rejects = staged.where("out = 'rejects'").select(*envelope.POSITION, "object_type", "reason")
+            rejects.withColumn("load_id", F.lit(load_id)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("load_id").parquet(quarantine)
+        log.info("direct load epoch %s: %s", epoch_id, counts)
 
     writer = parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).queryName(name)
     return trigger.apply(writer).start()

@@ -161,3 +161,25 @@ def test_a_late_message_reaches_staging_when_its_day_is_rerun(spark, work):
     jobs.run_to_end(jobs.start_landing(stored_stream(spark, topic), raw_path, ck, jobs.RUN_TO_END))
     daily.load_raw_days(wh, jobs.read_landed(spark, raw_path, day), day, f"{work}/s2")
     assert sorted(r["operation_id"] for r in wh.transactions().collect()) == ["early", "late"]
+
+
+def test_direct_load_writes_from_files_and_not_from_texts_in_memory(spark, work):
+    topic = f"{work}/topic"
+    os.makedirs(topic)
+    rate = json.dumps({"object_type": "CURRENCY", "payload": {"date_update": "2022-10-20 00:00:00", "currency_code": 410,
+                                                              "currency_code_with": 420, "currency_with_div": 2}})
+    drop(spark, topic, "a", [rec(0, message("x")), rec(1, rate), rec(2, message("bad", amount="1.5"))])
+    cached = []
+
+    class Watched(Warehouse):
+        def append(self, layout, df, load_id):
+            cached.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+            super().append(layout, df, load_id)
+
+    wh = Watched(spark, f"{work}/wh").create_tables()
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    jobs.run_to_end(jobs.start_direct_load(stored_stream(spark, topic), wh, f"{work}/ck", jobs.RUN_TO_END))
+    assert cached == [before, before]
+    assert [r["operation_id"] for r in wh.transactions().collect()] == ["x"]
+    assert [(r["currency_code"], r["currency_with_div"]) for r in wh.currencies().collect()] == [(410, 2)]
+    assert [(r["offset"], r["object_type"], r["reason"]) for r in jobs.read_stream_rejects(wh).collect()] == [(2, "TRANSACTION", "amount")]
