@@ -122,30 +122,24 @@ def classify_for_days(read: DataFrame, days: Iterable[dt.date]) -> DataFrame:
     selected for a requested day are rejected when a field fails its typing rule.
     """
     days = list(days)
-    tx_selected = _selected(TRANSACTION_KIND, days)
-    rate_selected = _selected(CURRENCY_KIND, days)
+    selected = F.when(_selected(TRANSACTION_KIND, days), F.lit("tx")).when(_selected(CURRENCY_KIND, days), F.lit("rate"))
+    # Decided once here, the selection keeps the typing below small enough for the JVM to compile it.
+    read = with_parsed(read, selected, "selected").where("invalid_json OR bad_payload OR selected IS NOT NULL")
+    tx_selected, rate_selected = F.col("selected") == F.lit("tx"), F.col("selected") == F.lit("rate")
     reason = (
         F.when(F.col("invalid_json"), F.lit("invalid_json"))
         .when(F.col("bad_payload"), F.lit("bad_payload"))
         .when(tx_selected, _typing(TRANSACTION_KIND))
         .when(rate_selected, _typing(CURRENCY_KIND))
     )
-    part = (
-        F.when(reason.isNotNull(), F.lit("reject"))
-        .when(tx_selected, F.lit("tx"))
-        .when(rate_selected, F.lit("rate"))
-    )
-    return (
-        read.select(
-            part.alias("part"),
-            reason.alias("reason"),
-            F.when(tx_selected, _record_day(TRANSACTION_KIND)).when(rate_selected, _record_day(CURRENCY_KIND)).alias("day"),
-            "id",
-            "object_type",
-            F.when(part == F.lit("tx"), _typed_struct(TRANSACTION_KIND)).alias("tx"),
-            F.when(part == F.lit("rate"), _typed_struct(CURRENCY_KIND)).alias("rate"),
-        )
-        .where(F.col("part").isNotNull())
+    return read.select(
+        F.when(reason.isNotNull(), F.lit("reject")).otherwise(F.col("selected")).alias("part"),
+        reason.alias("reason"),
+        F.when(tx_selected, _record_day(TRANSACTION_KIND)).when(rate_selected, _record_day(CURRENCY_KIND)).alias("day"),
+        "id",
+        "object_type",
+        F.when(tx_selected & reason.isNull(), _typed_struct(TRANSACTION_KIND)).alias("tx"),
+        F.when(rate_selected & reason.isNull(), _typed_struct(CURRENCY_KIND)).alias("rate"),
     )
 
 
