@@ -50,6 +50,8 @@ CHUNK_DOCUMENTS, CHUNK_CHARACTERS = 5000, 8_000_000
 RUNS = 64
 #: Words that are encoded together.
 AT_ONCE = 20_000
+#: Words that are encoded as one text.
+JOINED = 50
 
 # A word starts at a space or line break behind something else than white space.
 _OTHER_WHITE = r"\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -98,6 +100,8 @@ class Aligner:
         if max(len(self.first_bytes), len(self.second_bytes)) > 1 << 31:
             raise ValueError("token ids must fit into 31 bits")
         self.first_sizes, self.second_sizes = (np.array([len(one) for one in table]) for table in (self.first_bytes, self.second_bytes))
+        # Each id as it stands in the text of a group: before another token of its side, before the other side, at the end.
+        self.names = [f"{i}{mark}" for i in range(max(len(self.first_bytes), len(self.second_bytes))) for mark in ",|;"]
         texts = (pieces.tokenizer.id_to_token(i) for i in range(len(self.second_bytes)))
         self.by_word = isinstance(self.first.pre_tokenizer, pre_tokenizers.ByteLevel) and not any(map(_ACROSS.search, texts))
 
@@ -110,35 +114,59 @@ class Aligner:
 
         Also returns the links of all words in order, and the groups of each word as text.
         """
-        sides = [
-            [encoding.ids for encoding in self.first.encode_batch_fast(words, add_special_tokens=False)],
-            [e.ids for e in self.second.encode_batch_fast([w.replace(" ", MARK) for w in words], add_special_tokens=False)],
-        ]
         raw = [word.encode() for word in words]
-        changed = [MARK in word for word in words]
-        for ids, table in zip(sides, (self.first_bytes, self.second_bytes), strict=True):
-            if b"".join([table[i] for i in chain.from_iterable(ids)]) != b"".join(raw):
-                changed = [bad or b"".join([table[i] for i in own]) != word for bad, own, word in zip(changed, ids, raw, strict=True)]
-        if any(changed):
-            sides = [[[] if bad else own for own, bad in zip(ids, changed, strict=True)] for ids in sides]
-        numbers, links, groups = _overlaps(*sides, self.first_sizes, self.second_sizes)
-        numbers[np.array(changed, bool)] = -1
+        whole, ends = b"".join(raw), np.cumsum([len(word) for word in raw])
+        texts = self._joined(words) if self.by_word else words
+        sides = [self._tokens(side, texts) for side in (0, 1)]
+        tables = (self.first_bytes, self.second_bytes)
+        changed = np.array([MARK in word for word in words], bool)
+        if not changed.any() and all(b"".join([table[i] for i in own.tolist()]) == whole for own, table in zip(sides, tables, strict=True)):
+            counts = [
+                np.diff(np.searchsorted(np.cumsum(sizes[own]), ends, "right"), prepend=0)
+                for own, sizes in zip(sides, (self.first_sizes, self.second_sizes), strict=True)
+            ]
+        else:
+            # Words that a tokenizer changes are found one by one.
+            single = [self._encode(side, words) for side in (0, 1)]
+            for own, table in zip(single, tables, strict=True):
+                changed |= [b"".join([table[i] for i in ids]) != word for ids, word in zip(own, raw, strict=True)]
+            single = [[[] if bad else ids for ids, bad in zip(own, changed.tolist(), strict=True)] for own in single]
+            sides = [np.fromiter(chain.from_iterable(own), np.int64) for own in single]
+            counts = [np.array([len(ids) for ids in own], np.int64) for own in single]
+        numbers, links, groups = _overlaps(sides, counts, self.first_sizes, self.second_sizes, self.names)
+        numbers[changed] = -1
         return numbers, links, groups
 
+    def _joined(self, words: list[str]) -> list[str]:
+        """The words as a few longer texts, which :meth:`words` would cut into the same words."""
+        texts, start = [], 0
+        for end, word in enumerate(words, 1):
+            if end - start == JOINED or end == len(words) or word[-1].isspace():
+                texts.append("".join(words[start:end]))
+                start = end
+        return texts
+
+    def _encode(self, side: int, texts: list[str]) -> list[list[int]]:
+        if side:
+            return [e.ids for e in self.second.encode_batch_fast([t.replace(" ", MARK) for t in texts], add_special_tokens=False)]
+        return [encoding.ids for encoding in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _tokens(self, side: int, texts: list[str]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(self._encode(side, texts)), np.int64)
+
 
 def _overlaps(
-    a: list[list[int]], b: list[list[int]], sizes_a: np.ndarray, sizes_b: np.ndarray
+    tokens: list[np.ndarray], counts: list[np.ndarray], sizes_a: np.ndarray, sizes_b: np.ndarray, names: list[str]
 ) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Links and groups of words that two tokenizers have cut into tokens of given sizes.
+    """Links and groups of words that two tokenizers have cut into so many tokens each, of given sizes.
 
     All words are laid end to end.  Between two neighbouring boundaries of either side lies exactly one link.
     """
-    tokens = [np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b)]
-    counts = [np.array([len(own) for own in ids], np.int64) for ids in (a, b)]
     ends = [np.cumsum(sizes[own]) for sizes, own in zip((sizes_a, sizes_b), tokens, strict=True)]
-    every = np.union1d(*ends)
+    every = np.sort(np.concatenate(ends), kind="stable")
+    repeated = np.diff(every, prepend=-1) == 0
+    common, every = every[repeated], every[~repeated]
     links = tokens[0][np.searchsorted(ends[0], every)] << 32 | tokens[1][np.searchsorted(ends[1], every)]
-    common = np.intersect1d(*ends, assume_unique=True)
     word_ends = np.concatenate(([0], ends[0]))[np.cumsum(counts[0])]
     numbers = np.stack([*counts, *(np.diff(np.searchsorted(at, word_ends, "right"), prepend=0) for at in (common, every))], 1)
 
@@ -147,7 +175,7 @@ def _overlaps(
     order = np.argsort(group, kind="stable")
     group, ids = group[order], np.concatenate(tokens)[order]
     marks = np.where(np.diff(group, append=-1) == 0, 0, np.where(group % 2 == 0, 1, 2))
-    parts = [f"{token}{',|;'[mark]}" for token, mark in zip(ids.tolist(), marks.tolist(), strict=True)]
+    parts = [names[i] for i in (ids * 3 + marks).tolist()]
     cuts = np.cumsum(counts[0] + counts[1]).tolist()
     return numbers, links, ["".join(parts[start:end]) for start, end in zip([0, *cuts], cuts, strict=False)]
 

@@ -82,3 +82,18 @@ def test_alignment_equals_ranges_of_whole_texts(spark, chunk):
     found = {row["doc_id"]: tuple(row)[1:] for row in alignment.token_alignment(docs, *paths, chunk_documents=chunk, runs_at_once=max(2, chunk // 30)).collect()}
     assert [found[i] for i in range(len(texts))] == by_hand(texts)
     assert alignment.token_alignment(docs.limit(0), *paths).count() == 0
+
+
+def test_words_are_encoded_together_and_each_keeps_its_tokens():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json")) as first, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as second:
+        aligner = alignment._aligner(first.read(), second.read())
+    words = [*aligner.words(" plain words, and\n\nit's more \xa0wide  "), *aligner.words("  other words \n")]
+    joined = aligner._joined(words)
+    assert len(joined) < len(words)
+    assert [word for text in joined for word in aligner.words(text)] == words
+    numbers, links, groups = aligner.align(words)
+    single = [aligner.align([word]) for word in words]
+    assert numbers.tolist() == [one[0][0].tolist() for one in single]
+    assert links.tolist() == [link for one in single for link in one[1].tolist()]
+    assert groups == [one[2][0] for one in single]
