@@ -33,14 +33,15 @@ def _options(strict: bool) -> dict[str, str]:
     }
 
 
-def with_envelope(df: DataFrame, text: Column, *, strict: bool) -> DataFrame:
+def with_envelope(df: DataFrame, text: Column, *, strict: bool, record: bool = True) -> DataFrame:
     """``df`` with one more column ``env`` that describes the envelope of a message text.
 
     Fields: ``is_json`` (a complete JSON object), ``object_type`` (top-level type as exact
     text), ``has_payload`` (a top-level ``payload`` key exists, whatever its value),
     ``payload_is_object``, ``payload`` (the twelve payload fields as text, NULL unless the
     payload is an object) and ``top`` (the same twelve fields read from the top level, for
-    flat messages).  Numbers keep their literal text and JSON null reads as NULL.
+    flat messages).  Numbers keep their literal text and JSON null reads as NULL.  Without ``record`` only ``is_json``
+    and ``object_type`` are read, which takes half the readings.
 
     Each of the four readings of the text is an expression of its own in a generator, so it runs once for
     every row: later filters and projections only take fields from what it returned.
@@ -48,16 +49,21 @@ def with_envelope(df: DataFrame, text: Column, *, strict: bool) -> DataFrame:
     opts = _options(strict)
     readings = {
         "top": F.from_json(text, TOP_LEVEL_SCHEMA, opts),
-        "nested": F.from_json(text, NESTED_SCHEMA, opts),
-        "keyed": F.array_contains(F.json_object_keys(text), "payload"),
         "complete": is_one_value(text, strict=strict),
     }
+    if record:
+        readings |= {
+            "nested": F.from_json(text, NESTED_SCHEMA, opts),
+            "keyed": F.array_contains(F.json_object_keys(text), "payload"),
+        }
     read = with_parsed(df, F.struct(*[value.alias(name) for name, value in readings.items()]), "env")
     top, payload = F.col("env.top"), F.col("env.nested.payload")
     is_json = F.coalesce(top[CORRUPT].isNull() & F.col("env.complete"), F.lit(False))
+    kind = [is_json.alias("is_json"), F.when(is_json, top["object_type"]).alias("object_type")]
+    if not record:
+        return read.withColumn("env", F.struct(*kind))
     env = F.struct(
-        is_json.alias("is_json"),
-        F.when(is_json, top["object_type"]).alias("object_type"),
+        *kind,
         (is_json & F.coalesce("env.keyed", F.lit(False))).alias("has_payload"),
         (is_json & payload.isNotNull()).alias("payload_is_object"),
         F.when(is_json, payload).alias("payload"),

@@ -33,10 +33,11 @@ from paymart.schemas import (
 POSITION = ("topic", "partition", "offset")
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Records with their decoded text and the lenient envelope reading (column ``env``)."""
+def parse_records(records: DataFrame, *, record: bool = True) -> DataFrame:
+    """Records with their decoded text and the lenient envelope reading (column ``env``), which without ``record`` holds
+    no more than the message kind."""
     decoded = records.select(*POSITION, "timestamp", decode_value(F.col("value")).alias("text"))
-    return with_envelope(decoded, F.col("text"), strict=False)
+    return with_envelope(decoded, F.col("text"), strict=False, record=record)
 
 
 def _lands() -> F.Column:

@@ -150,7 +150,7 @@ def read_stream_rejects(wh: Warehouse) -> DataFrame:
 
 def start_dropped_audit(records: DataFrame, path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Write every record that does not land in RAW, with its reason, to a quarantine table."""
-    dropped = envelope.dropped_records(envelope.parse_records(records))
+    dropped = envelope.dropped_records(envelope.parse_records(records, record=False))
     return _file_sink(dropped, path, checkpoint, trigger, "dropped_messages")
 
 
@@ -183,7 +183,7 @@ def _snapshot_sink(totals: DataFrame, path: str, checkpoint: str, trigger: Trigg
 
 def start_kind_counts(records: DataFrame, path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Running count of records per exact message kind, NULL kind included."""
-    kinds = envelope.record_kinds(envelope.parse_records(records))
+    kinds = envelope.record_kinds(envelope.parse_records(records, record=False))
     totals = kinds.groupBy("object_type").agg(F.count(F.lit(1)).alias("records"))
     return _snapshot_sink(totals, path, checkpoint, trigger, "message_kind_counts")
 
