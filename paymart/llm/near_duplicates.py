@@ -148,9 +148,12 @@ def estimated_similarity(left: list[np.ndarray], right: list[np.ndarray]) -> np.
 def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Which sets of ``left`` and ``right`` are similar enough, as a matrix.
 
-    Sets are compared in full only if their sketches promise enough similarity with a partner.
+    Sets are compared in full only if their sketches promise enough similarity with a partner other than themselves.
     """
     likely = estimated_similarity(left, right) >= AGREEING / SKETCH
+    itself = likely.diagonal().copy()
+    if left is right:
+        np.fill_diagonal(likely, False)
     rows, columns = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
     out = np.zeros(likely.shape, bool)
     if len(rows) and len(columns):
@@ -158,7 +161,10 @@ def linked(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         sizes = np.array([len(left[i]) for i in rows])[:, None] + np.array([len(right[i]) for i in columns])[None, :]
         part, whole = SIMILARITY
         out[np.ix_(rows, columns)] = whole * shared >= part * (sizes - shared)
-    return out & likely
+    out &= likely
+    if left is right:
+        np.fill_diagonal(out, itself)
+    return out
 
 
 def _forest(names: list[bytes], similar: np.ndarray) -> list[tuple[bytes, bytes]]:

@@ -239,9 +239,10 @@ def fit(docs: DataFrame, labels: DataFrame, *, per_class: int = PER_CLASS) -> To
     """
     sample = labelled_sample(docs, labels, "toxic", folds=FOLDS, held_out=HELD_OUT, per_class=per_class)
     copy = F.get(signature(F.col("text"), 5)["sketch"], F.lit(0))
-    sample = sample.withColumn("copy", copy).where("copy IS NOT NULL")
-    sample = sample.groupBy("copy").agg(F.min_by(F.struct("text", "label", "weight"), "doc_id").alias("s"))
-    sample = stored(sample.select("s.*", F.pmod(F.xxhash64("copy"), F.lit(PARTS)).cast("int").alias("part")), "toxicity-sample")
+    sample = sample.groupBy(copy.alias("copy")).agg(F.min_by(F.struct("text", "label", "weight"), "doc_id").alias("s"))
+    sample = sample.select("copy", "s.*", F.pmod(F.xxhash64("copy"), F.lit(PARTS)).cast("int").alias("part"))
+    # Texts without words go only now: a filter on the signature before would compute it twice, in two Python processes a task.
+    sample = stored(sample, "toxicity-sample").where("copy IS NOT NULL").drop("copy")
     kinds = {row["label"]: row["w"] for row in sample.groupBy("label").agg(F.sum("weight").alias("w")).collect()}
     if len(kinds) < 2:
         return ToxicityModel(base=float(1 in kinds))

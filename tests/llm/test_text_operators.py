@@ -166,6 +166,21 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert near_duplicates.without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_sets_without_a_partner_are_not_compared_in_full(monkeypatch):
+    compared, overlaps = [], near_duplicates.overlaps
+
+    def noted(left, right):
+        compared.append(len(left))
+        return overlaps(left, right)
+
+    monkeypatch.setattr(near_duplicates, "overlaps", noted)
+    sets = [np.arange(1000 * i, 1000 * i + 200) for i in range(5)]
+    sets.append(sets[0][:190])
+    found = near_duplicates.linked(sets, sets)
+    assert np.argwhere(found & ~np.eye(6, dtype=bool)).tolist() == [[0, 5], [5, 0]] and found.diagonal().all()
+    assert compared == [6, 2]
+
+
 # ---- classifiers
 
 
@@ -188,6 +203,20 @@ def test_toxic_words_are_learned_and_clean_documents_stay(spark):
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 302
 
 
+def test_texts_of_the_toxicity_sample_are_signed_once(spark, monkeypatch):
+    plans, stored = {}, toxicity.stored
+
+    def noted(df, job):
+        plans[job] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, job)
+
+    monkeypatch.setattr(toxicity, "stored", noted)
+    docs = docs_of(spark, ["ba do ne", "ri sul", "", " "])
+    labels = spark.createDataFrame([(i, 1) for i in range(4)], "doc_id bigint, toxic int")
+    assert toxicity.fit(docs, labels).base == 1.0
+    assert plans["toxicity-sample"].count("ArrowEvalPython") == 1
+
+
 def test_quality_is_learned_from_bytes(spark):
     rng = random.Random(2)
     good = [i % 3 > 0 for i in range(240)]
